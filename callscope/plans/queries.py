@@ -15,11 +15,35 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators import cleaning, evaluation, features, filters, findings, reports, summaries
+from callscope.operators import (
+    amendments,
+    cleaning,
+    evaluation,
+    features,
+    filters,
+    findings,
+    locations,
+    modelling,
+    quality,
+    reports,
+    sketches,
+    summaries,
+    synthetic,
+)
 from callscope.operators.reports import prepare_calls
+from callscope.plans import training
 from callscope.plans.clean_table import build_clean_table, read_clean_table
+from callscope.schema import CLEAN_SCHEMA, FEATURES
 from callscope.session import new_run_dir
-from callscope.sources.tables import read_call_records, read_call_scores
+from callscope.sources import csv as csv_io
+from callscope.sources import ingest
+from callscope.sources.tables import (
+    read_call_amendments,
+    read_call_records,
+    read_call_scores,
+    read_city_states,
+    table_path,
+)
 
 _CLEAN_BUILDS: dict[tuple[int, str], str] = {}
 _LOCK = threading.Lock()
@@ -330,3 +354,141 @@ def score_histogram(spark, folder):
 
 def compare_models(spark, folder):
     return evaluation.compare_models(read_call_scores(spark, folder))
+
+
+# Call-success modelling: one stored training run per folder and session.
+_RUNS: dict[tuple[int, str], training.TrainingRun] = {}
+
+
+def training_run(spark: SparkSession, folder: str):
+    key = (id(spark._jsparkSession), os.path.abspath(folder))
+    with _LOCK:
+        run = _RUNS.get(key)
+    if run is None:
+        run = training.start_run(spark, clean(spark, folder), new_run_dir(spark, "training"))
+        with _LOCK:
+            run = _RUNS.setdefault(key, run)
+    return run
+
+
+def model_table(spark, folder):
+    return modelling.model_table(clean(spark, folder))
+
+
+def class_balance(spark, folder):
+    return modelling.class_balance(training_run(spark, folder).train)
+
+
+def encode_categories(spark, folder):
+    return modelling.encode_categories(model_table(spark, folder))
+
+
+def stratified_split(spark, folder):
+    return training_run(spark, folder).rows.select("call_id", "label", "split")
+
+
+def standardize_features(spark, folder):
+    run = training_run(spark, folder)
+    numeric = modelling.numeric_stage(FEATURES).transform(run.encoder.transform(run.rows))
+    stage = modelling.zscore_stage(numeric.where(F.col("split") == "train"), FEATURES)
+    return stage.transform(numeric).select("call_id", "split", *[F.col(f"{f}__z").alias(f) for f in FEATURES])
+
+
+def _test_metrics(spark, folder, name):
+    return modelling.test_metrics(training_run(spark, folder).scored(name))
+
+
+def fit_logistic(spark, folder):
+    return _test_metrics(spark, folder, "logistic_regression")
+
+
+def fit_forest(spark, folder):
+    return _test_metrics(spark, folder, "random_forest")
+
+
+def score_calls(spark, folder):
+    run = training_run(spark, folder)
+    return run.scored("logistic_regression").unionByName(run.scored("random_forest"))
+
+
+def cross_validate(spark, folder):
+    run = training_run(spark, folder)
+    parts = [modelling.cross_validate(run.train, run.encoder, run.fitter(n), n) for n in ("logistic_regression", "random_forest")]
+    return parts[0].unionByName(parts[1])
+
+
+def feature_importance(spark, folder):
+    return modelling.feature_importance(training_run(spark, folder).model("random_forest"))
+
+
+def persist_model(spark, folder):
+    run = training_run(spark, folder)
+    models = {n: run.model(n) for n in ("logistic_regression", "random_forest")}
+    return modelling.persist_and_check(models, run.test, os.path.join(new_run_dir(spark, "models"), "models"))
+
+
+def train_success_models(spark, folder):
+    return training.train_success_models(spark, clean(spark, folder), new_run_dir(spark, "train_success_models"))
+
+
+# Data quality, loading and keeping the table current.
+def validate_calls(spark, folder):
+    return quality.validate_calls(distinct_records(spark, folder))
+
+
+def ingest_call_records(spark, folder):
+    landing = ingest.read_landing(spark, table_path(folder, "call_records"))
+    return ingest.ingest_call_records(spark, landing, new_run_dir(spark, "ingest"))
+
+
+def upsert_call_amendments(spark, folder):
+    table = amendments.CallTable(spark, new_run_dir(spark, "call_table"))
+    table.create(read_call_records(spark, folder))
+    table.merge(read_call_amendments(spark, folder))
+    return table.read()
+
+
+def normalize_locations(spark, folder):
+    return locations.normalize_locations(distinct_records(spark, folder), read_city_states(spark, folder))
+
+
+# Sketches for very large logs.
+def approx_duration_quartiles(spark, folder):
+    return sketches.approx_duration_quartiles(calls(spark, folder))
+
+
+def approx_unique_callers_by_month(spark, folder):
+    return sketches.approx_unique_callers_by_month(calls(spark, folder))
+
+
+def approx_top_callers(spark, folder):
+    return sketches.approx_top_callers(calls(spark, folder))
+
+
+# Test-input preparation.
+def synthetic_calls(spark, folder):
+    """As many stand-in calls as the folder's call log holds, over its city list."""
+    n = read_call_records(spark, folder).count()
+    return synthetic.synthetic_calls(spark, read_city_states(spark, folder), n=n, customers=max(1, n // 4))
+
+
+def inject_nulls(spark, folder):
+    out = synthetic.inject_nulls(distinct_records(spark, folder))
+    return out.select("call_id", "agent_id", "call_duration", "language", "voicebot_flow")
+
+
+def inject_duplicates(spark, folder):
+    return synthetic.inject_duplicates(distinct_records(spark, folder))
+
+
+# CSV exports.
+def export_calls_csv(spark, folder):
+    path = os.path.join(new_run_dir(spark, "export"), "clean_csv")
+    csv_io.write_calls_csv(clean(spark, folder), path)
+    return csv_io.read_calls_csv(spark, path, CLEAN_SCHEMA)
+
+
+def load_clean_calls(spark, folder):
+    clean(spark, folder)
+    key = (id(spark._jsparkSession), os.path.abspath(folder))
+    return csv_io.with_month_str(read_clean_table(spark, _CLEAN_BUILDS[key]))

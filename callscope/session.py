@@ -31,7 +31,8 @@ def build_session(master: str | None = None, app: str = "callscope", extra: dict
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for k, v in {**SCALE_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    base = {**SCALE_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for k, v in {**base, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
