@@ -9,7 +9,8 @@ The stored table is partitioned by a hash bucket of call_id.  A merge reads
 and rewrites only the buckets the new rows touch, so its cost follows the
 size of the change, not of the table.  Candidates always include the
 quarantined rows, which keeps a merge idempotent: merging the same rows again,
-or in another order or batching, yields the same table.
+or in another order or batching, yields the same table.  The quarantine is
+small (only tied versions) and is rewritten whole.
 """
 
 from __future__ import annotations
@@ -79,16 +80,16 @@ class CallTable:
         """Start the table from delivered records (exact copies once, ties quarantined)."""
         kept, quarantined = latest_versions(records)
         self._write(kept, self.table_path, "overwrite")
-        self._write(quarantined, self.quarantine_path, "overwrite")
+        quarantined.write.mode("overwrite").parquet(self.quarantine_path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_TABLE_SCHEMA).parquet(self.table_path).select(*RAW_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
-        schema = T.StructType(_HELD_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+        """Calls whose latest versions tie; a small table, kept unpartitioned."""
         if not self._exists(self.quarantine_path):
             return self.spark.createDataFrame([], _HELD_SCHEMA)
-        return self.spark.read.schema(schema).parquet(self.quarantine_path).drop("bucket")
+        return self.spark.read.schema(_HELD_SCHEMA).parquet(self.quarantine_path)
 
     def _exists(self, p: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -100,18 +101,17 @@ class CallTable:
         changes = changes.select(*RAW_COLUMNS).withColumn("bucket", bucket_of("call_id", self.buckets))
         touched = changes.select("bucket").distinct()
         current = self.read().withColumn("bucket", bucket_of("call_id", self.buckets)).join(F.broadcast(touched), "bucket", "left_semi")
-        held = self.read_quarantine().withColumn("bucket", bucket_of("call_id", self.buckets)).join(
-            F.broadcast(touched), "bucket", "left_semi"
-        )
+        held_all = self.read_quarantine().withColumn("bucket", bucket_of("call_id", self.buckets))
+        held = held_all.join(F.broadcast(touched), "bucket", "left_semi")
+        held_elsewhere = held_all.join(F.broadcast(touched), "bucket", "left_anti").select(*_HELD_SCHEMA.fieldNames())
         candidates = current.select(*RAW_COLUMNS).unionByName(held.select(*RAW_COLUMNS)).unionByName(changes.select(*RAW_COLUMNS))
         kept, quarantined = latest_versions(candidates)
         staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
         kept.write.parquet(os.path.join(staging, "kept"))
-        quarantined.write.parquet(os.path.join(staging, "quarantined"))
+        held_elsewhere.unionByName(quarantined).write.parquet(os.path.join(staging, "quarantined"))
         staged_kept = self.spark.read.parquet(os.path.join(staging, "kept"))
-        staged_q = self.spark.read.parquet(os.path.join(staging, "quarantined"))
         self._replace_buckets(staged_kept, self.table_path, touched, RAW_SCHEMA)
-        self._replace_buckets(staged_q, self.quarantine_path, touched, _HELD_SCHEMA)
+        self.spark.read.parquet(os.path.join(staging, "quarantined")).write.mode("overwrite").parquet(self.quarantine_path)
         self._remove(staging)
 
     def _replace_buckets(self, rows: DataFrame, target: str, touched: DataFrame, schema: T.StructType) -> None:

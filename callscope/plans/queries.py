@@ -75,6 +75,12 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return read_clean_table(spark, path)
 
 
+def clean_build_path(spark: SparkSession, folder: str) -> str:
+    """Folder of the stored clean build for `folder` (built on first use)."""
+    clean(spark, folder)
+    return _CLEAN_BUILDS[(id(spark._jsparkSession), os.path.abspath(folder))]
+
+
 def last_call_date(spark: SparkSession, folder: str):
     return calls(spark, folder).agg(F.max("call_date")).first()[0]
 
@@ -489,6 +495,4 @@ def export_calls_csv(spark, folder):
 
 
 def load_clean_calls(spark, folder):
-    clean(spark, folder)
-    key = (id(spark._jsparkSession), os.path.abspath(folder))
-    return csv_io.with_month_str(read_clean_table(spark, _CLEAN_BUILDS[key]))
+    return csv_io.with_month_str(read_clean_table(spark, clean_build_path(spark, folder)))
