@@ -31,7 +31,7 @@ from callscope.operators import (
     synthetic,
 )
 from callscope.operators.reports import prepare_calls
-from callscope.plans import training
+from callscope.plans import jobs, training
 from callscope.plans.clean_table import build_clean_table, read_clean_table
 from callscope.schema import CLEAN_SCHEMA, FEATURES
 from callscope.session import new_run_dir
@@ -496,3 +496,12 @@ def export_calls_csv(spark, folder):
 
 def load_clean_calls(spark, folder):
     return csv_io.with_month_str(read_clean_table(spark, clean_build_path(spark, folder)))
+
+
+# Whole-family batch jobs.
+def sql_reports_job(spark, folder):
+    return jobs.sql_reports_job(spark, read_call_records(spark, folder), new_run_dir(spark, "sql_reports"))
+
+
+def eda_report_job(spark, folder):
+    return jobs.eda_report_job(spark, read_call_records(spark, folder), new_run_dir(spark, "eda_report"))
