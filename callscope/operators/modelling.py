@@ -177,11 +177,30 @@ def fit_logistic(train: DataFrame, encoder, features: list[str] | None = None, m
     return pipe.fit(weighted)
 
 
+def worker_heap_mb(spark: SparkSession) -> int:
+    """Heap of one task-running JVM: the driver's in local mode, else an executor's."""
+    if spark.sparkContext.master.startswith("local"):
+        return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024))
+    text = spark.conf.get("spark.executor.memory", "1g").strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1024 * 1024)
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    """Memory for split statistics per pass: an eighth of a task JVM's heap, 256 MB to 1 GB.
+
+    More memory lets each pass over the data grow more tree nodes, so a deep
+    forest needs fewer passes.
+    """
+    return max(256, min(1024, worker_heap_mb(spark) // 8))
+
+
 def fit_forest(train: DataFrame, encoder, features: list[str] | None = None, settings: ForestSettings | None = None) -> PipelineModel:
     """Class-balanced random forest on unscaled coded features."""
     features = features or FEATURES
     s = settings or ForestSettings()
     weighted, _ = with_class_weights(train)
+    spark = train.sparkSession
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
@@ -192,6 +211,9 @@ def fit_forest(train: DataFrame, encoder, features: list[str] | None = None, set
         featureSubsetStrategy=s.features_per_split,
         maxBins=s.max_bins,
         seed=s.seed,
+        maxMemoryInMB=tree_memory_mb(spark),
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     pipe = Pipeline(stages=[encoder, numeric_stage(features), VectorAssembler(inputCols=[f"{f}__x" for f in features], outputCol="features"), rf])
     return pipe.fit(weighted)
@@ -223,11 +245,15 @@ def test_metrics(scored: DataFrame) -> DataFrame:
     return binary_metrics(scored).select("model", "accuracy", "f1", "roc_auc")
 
 
-def cross_validate(train: DataFrame, encoder, fitter, name: str, folds: int = 5, seed: int = 7, parallel: int = 5) -> DataFrame:
+def cross_validate(train: DataFrame, encoder, fitter, name: str, folds: int = 5, seed: int = 7,
+                   parallel: int | None = None) -> DataFrame:
     """Per fold, class-1 F1 of a model refitted on the other folds; then mean and population deviation.
 
-    The fits are independent Spark jobs and run concurrently.
+    The fits are independent Spark jobs; as many run concurrently as the task
+    JVM's heap allows (one per 3 GB, at most one per fold).
     """
+    if parallel is None:
+        parallel = max(1, min(folds, worker_heap_mb(train.sparkSession) // 3072))
     foldded = assign_folds(train, folds, seed).persist()
 
     def one(k: int):

@@ -39,11 +39,13 @@ def prepare_calls(raw: DataFrame) -> DataFrame:
     Text columns stay exactly as stored.  Deduplication hashes all 15 columns,
     so even a caller with a huge share of rows spreads over every task.
     """
-    return (
-        raw.select(*RAW_COLUMNS)
-        .dropDuplicates()
-        .withColumn("call_date", call_date_of("call_date"))
-        .withColumn("duration", parse_duration("call_duration"))
+    return typed_report_rows(raw.select(*RAW_COLUMNS).dropDuplicates())
+
+
+def typed_report_rows(distinct: DataFrame) -> DataFrame:
+    """Already distinct raw rows with a typed `call_date` and a numeric `duration`."""
+    return distinct.withColumn("call_date", call_date_of("call_date")).withColumn(
+        "duration", parse_duration("call_duration")
     )
 
 

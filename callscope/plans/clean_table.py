@@ -16,20 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators.cleaning import CleaningStats, cleaning_stats, clean_with_stats, typed_calls
-from callscope.schema import CLEAN_SCHEMA, RAW_COLUMNS
+from callscope.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 STATS_FILE = "cleaning_stats.json"
 
 
-def build_clean_table(spark: SparkSession, raw: DataFrame, path: str, k: float = 3.0, floor: float = 0.0) -> dict:
+def store_distinct(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Write the distinct raw rows to `path` and return them read back."""
+    raw.select(*RAW_COLUMNS).dropDuplicates().write.mode("overwrite").parquet(path)
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
+
+
+def build_clean_table(spark: SparkSession, raw: DataFrame, path: str, k: float = 3.0, floor: float = 0.0,
+                      distinct: DataFrame | None = None) -> dict:
     """Clean `raw` into `path`/clean (Parquet) and return what was done.
 
-    Returns the row counts in and out, the exact copies dropped, the durations
-    capped at each fence, and the statistics used.
+    `distinct` may pass the already stored distinct rows of `raw`.  Returns
+    the row counts in and out, the exact copies dropped, the durations capped
+    at each fence, and the statistics used.
     """
-    distinct_path = os.path.join(path, "distinct_raw")
-    raw.select(*RAW_COLUMNS).dropDuplicates().write.mode("overwrite").parquet(distinct_path)
-    distinct = spark.read.parquet(distinct_path)
+    if distinct is None:
+        distinct = store_distinct(spark, raw, os.path.join(path, "distinct_raw"))
     typed = typed_calls(distinct)
     stats = cleaning_stats(typed, k, floor)
     counts = typed.agg(

@@ -30,10 +30,10 @@ from callscope.operators import (
     summaries,
     synthetic,
 )
-from callscope.operators.reports import prepare_calls
+from callscope.operators.reports import typed_report_rows
 from callscope.plans import jobs, training
-from callscope.plans.clean_table import build_clean_table, read_clean_table
-from callscope.schema import CLEAN_SCHEMA, FEATURES
+from callscope.plans.clean_table import build_clean_table, read_clean_table, store_distinct
+from callscope.schema import CLEAN_SCHEMA, FEATURES, RAW_SCHEMA
 from callscope.session import new_run_dir
 from callscope.sources import csv as csv_io
 from callscope.sources import ingest
@@ -45,8 +45,13 @@ from callscope.sources.tables import (
     table_path,
 )
 
+_DISTINCT: dict[tuple[int, str], str] = {}
 _CLEAN_BUILDS: dict[tuple[int, str], str] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
+
+
+def _key(spark: SparkSession, folder: str) -> tuple[int, str]:
+    return id(spark._jsparkSession), os.path.abspath(folder)
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,23 +59,30 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw log with exact copies kept once."""
-    return cleaning.drop_duplicate_rows(read_call_records(spark, folder))
+    """The raw log with exact copies kept once, deduplicated and stored once per session."""
+    key = _key(spark, folder)
+    with _LOCK:
+        path = _DISTINCT.get(key)
+        if path is None:
+            path = os.path.join(new_run_dir(spark, "distinct"), "distinct_raw")
+            store_distinct(spark, read_call_records(spark, folder), path)
+            _DISTINCT[key] = path
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def calls(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rows, typed date and numeric duration: the input of the reports."""
-    return prepare_calls(read_call_records(spark, folder))
+    return typed_report_rows(distinct_records(spark, folder))
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table for `folder`, built and stored once per session."""
-    key = (id(spark._jsparkSession), os.path.abspath(folder))
+    key = _key(spark, folder)
     with _LOCK:
         path = _CLEAN_BUILDS.get(key)
         if path is None:
             path = new_run_dir(spark, "clean")
-            build_clean_table(spark, read_call_records(spark, folder), path)
+            build_clean_table(spark, read_call_records(spark, folder), path, distinct=distinct_records(spark, folder))
             _CLEAN_BUILDS[key] = path
     return read_clean_table(spark, path)
 
@@ -78,7 +90,7 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
 def clean_build_path(spark: SparkSession, folder: str) -> str:
     """Folder of the stored clean build for `folder` (built on first use)."""
     clean(spark, folder)
-    return _CLEAN_BUILDS[(id(spark._jsparkSession), os.path.abspath(folder))]
+    return _CLEAN_BUILDS[_key(spark, folder)]
 
 
 def last_call_date(spark: SparkSession, folder: str):
@@ -367,7 +379,7 @@ _RUNS: dict[tuple[int, str], training.TrainingRun] = {}
 
 
 def training_run(spark: SparkSession, folder: str):
-    key = (id(spark._jsparkSession), os.path.abspath(folder))
+    key = _key(spark, folder)
     with _LOCK:
         run = _RUNS.get(key)
     if run is None:
