@@ -431,7 +431,7 @@ def score_calls(spark, folder):
 
 def cross_validate(spark, folder):
     run = training_run(spark, folder)
-    parts = [modelling.cross_validate(run.train, run.encoder, run.fitter(n), n) for n in ("logistic_regression", "random_forest")]
+    parts = [run.cross_validation(n) for n in ("logistic_regression", "random_forest")]
     return parts[0].unionByName(parts[1])
 
 
@@ -446,7 +446,9 @@ def persist_model(spark, folder):
 
 
 def train_success_models(spark, folder):
-    return training.train_success_models(spark, clean(spark, folder), new_run_dir(spark, "train_success_models"))
+    return training.train_success_models(
+        spark, clean(spark, folder), new_run_dir(spark, "train_success_models"), run=training_run(spark, folder)
+    )
 
 
 # Data quality, loading and keeping the table current.
