@@ -394,7 +394,7 @@ def model_table(spark, folder):
 
 
 def class_balance(spark, folder):
-    return modelling.class_balance(training_run(spark, folder).train)
+    return modelling.class_balance(model_table(spark, folder))
 
 
 def encode_categories(spark, folder):
