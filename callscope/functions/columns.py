@@ -160,3 +160,13 @@ def half_even_div(num: Column, den: Column, scale: int) -> Column:
 def exact_mean(c: Column | str) -> Column:
     """Mean of a column summed as an exact decimal, returned as a double."""
     return F.try_divide(F.sum(exact(c)).cast("double"), F.count(col_(c)).cast("double"))
+
+
+def with_total(groups, col: str, name: str = "_total"):
+    """Add `name`: the sum of `col` over all rows of `groups`.
+
+    The total is a one-row global aggregate broadcast onto every row, so
+    however many groups there are, no task has to hold them all.
+    """
+    total = groups.agg(F.sum(col).alias(name))
+    return groups.join(F.broadcast(total), how="cross")

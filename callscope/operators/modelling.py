@@ -31,9 +31,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.functions.columns import with_total
 from callscope.functions.ranking import rank_by_hash
 from callscope.operators.evaluation import binary_metrics
 from callscope.schema import FEATURES, TEXT_FEATURES
@@ -62,8 +63,8 @@ def model_table(clean: DataFrame, features: list[str] | None = None) -> DataFram
 
 def class_balance(df: DataFrame) -> DataFrame:
     """Rows, share and balanced weight (all / (2 * n)) per label value."""
-    g = df.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
+    g = with_total(df.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "n")
+    total = F.col("_total")
     return g.select(
         "label",
         "n",

@@ -3,9 +3,9 @@
 All reports read `calls`: the distinct rows of the raw log (exact copies count
 once, both rows of a conflicting key count), text compared exactly as stored,
 and the duration text read as a number.  Each report is one grouped aggregate
-(partial aggregation on the map side, one shuffle on the group keys); shares of
-a total are taken with a whole-table window over the already aggregated rows,
-which are few.  Means and percentages are rounded half up on exact integers and
+(partial aggregation on the map side, one shuffle on the group keys); the
+total behind a share is a one-row aggregate of the grouped rows, broadcast
+back onto them, so no task holds all groups.  Means and percentages are rounded half up on exact integers and
 decimals, so they do not depend on row order or partitioning.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import (
@@ -29,6 +29,7 @@ from callscope.functions.columns import (
     round_half_up,
     sip_description,
     status_is,
+    with_total,
 )
 from callscope.schema import NO_AGENT, RAW_COLUMNS, STATUSES
 
@@ -49,8 +50,8 @@ def typed_report_rows(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _total_over_all(c: str) -> Column:
-    return F.sum(F.col(c)).over(Window.partitionBy())
+def _total() -> Column:
+    return F.col("_total")
 
 
 def _duration_parts() -> list[Column]:
@@ -69,10 +70,10 @@ def peak_hours(calls: DataFrame) -> DataFrame:
         count_where(status_is("Failed")).alias("failed"),
         *_duration_parts(),
     )
-    return g.select(
+    return with_total(g, "total_calls").select(
         "hour_of_day",
         "total_calls",
-        pct_half_up(F.col("total_calls"), _total_over_all("total_calls")).alias("pct_of_day"),
+        pct_half_up(F.col("total_calls"), _total()).alias("pct_of_day"),
         "completed",
         "failed",
         _mean().alias("avg_duration_sec"),
@@ -170,7 +171,8 @@ def failure_breakdown(calls: DataFrame, n: int = 20) -> DataFrame:
     keys = ["sip_response_code", "call_disposition", "call_type", "city"]
     g = calls.where(status_is("Failed")).groupBy(*keys).agg(F.count(F.lit(1)).alias("failed_calls"))
     return (
-        g.select(*keys, "failed_calls", pct_half_up(F.col("failed_calls"), _total_over_all("failed_calls")).alias("pct"))
+        with_total(g, "failed_calls")
+        .select(*keys, "failed_calls", pct_half_up(F.col("failed_calls"), _total()).alias("pct"))
         .orderBy(F.col("failed_calls").desc(), *[F.col(k).asc_nulls_first() for k in keys])
         .limit(n)
     )
@@ -185,11 +187,11 @@ def city_report(calls: DataFrame) -> DataFrame:
         *_duration_parts(),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
-    return g.select(
+    return with_total(g, "total_calls").select(
         "city",
         "state",
         "total_calls",
-        pct_half_up(F.col("total_calls"), _total_over_all("total_calls")).alias("share_pct"),
+        pct_half_up(F.col("total_calls"), _total()).alias("share_pct"),
         "completed",
         "failed",
         pct_half_up(F.col("failed"), F.col("total_calls")).alias("failure_rate_pct"),
@@ -283,10 +285,10 @@ def language_report(calls: DataFrame) -> DataFrame:
             count_where(status_is("Completed")).alias("_completed"),
         )
     )
-    return g.select(
+    return with_total(g, "total_calls").select(
         "language",
         "total_calls",
-        pct_half_up(F.col("total_calls"), _total_over_all("total_calls")).alias("share_pct"),
+        pct_half_up(F.col("total_calls"), _total()).alias("share_pct"),
         _mean().alias("avg_duration"),
         pct_half_up(F.col("_completed"), F.col("total_calls")).alias("success_rate"),
     ).orderBy(F.col("total_calls").desc(), "language")
@@ -311,11 +313,11 @@ def weekday_report(calls: DataFrame) -> DataFrame:
 def sip_code_report(calls: DataFrame) -> DataFrame:
     """SIP response codes with a fixed description and their share of all calls."""
     g = calls.groupBy("sip_response_code").agg(F.count(F.lit(1)).alias("occurrences"))
-    return g.select(
+    return with_total(g, "occurrences").select(
         "sip_response_code",
         sip_description().alias("description"),
         "occurrences",
-        pct_half_up(F.col("occurrences"), _total_over_all("occurrences")).alias("pct"),
+        pct_half_up(F.col("occurrences"), _total()).alias("pct"),
     ).orderBy(F.col("occurrences").desc(), "sip_response_code")
 
 
@@ -323,7 +325,7 @@ def share_of_total(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Rows per group of `keys` and each group's percentage of all rows (half up, 2 decimals)."""
     keys = keys or ["call_status"]
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
-    return g.select(*keys, "calls", pct_half_up(F.col("calls"), _total_over_all("calls")).alias("pct")).orderBy(
+    return with_total(g, "calls").select(*keys, "calls", pct_half_up(F.col("calls"), _total()).alias("pct")).orderBy(
         F.col("calls").desc(), *[F.col(k).asc_nulls_first() for k in keys]
     )
 

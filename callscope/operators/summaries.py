@@ -8,7 +8,7 @@ most the groups (hours, statuses, cities, flows), never the calls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import (
@@ -20,14 +20,15 @@ from callscope.functions.columns import (
     pct_half_up,
     ratio,
     status_is,
+    with_total,
 )
 from callscope.operators.filters import filter_calls
 from callscope.schema import STATUSES, WEEKDAYS
 
 
 def join_single_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side (a 1 x 1 join on a constant key)."""
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """Put two one-row aggregates side by side (the right one broadcast)."""
+    return left.join(F.broadcast(right), how="cross")
 
 
 def _hourly_partials(df: DataFrame) -> DataFrame:
@@ -108,16 +109,17 @@ def slice_kpis(
 def hourly_volume(df: DataFrame) -> DataFrame:
     """Calls per observed hour; every hour tied for the maximum is flagged."""
     g = df.groupBy("hour").agg(F.count(F.lit(1)).alias("calls"))
-    return g.select("hour", "calls", (F.col("calls") == F.max("calls").over(Window.partitionBy())).alias("is_peak")).orderBy(
-        "hour"
-    )
+    peak = g.agg(F.max("calls").alias("_peak"))
+    return g.join(F.broadcast(peak), how="cross").select(
+        "hour", "calls", (F.col("calls") == F.col("_peak")).alias("is_peak")
+    ).orderBy("hour")
 
 
 def status_distribution(df: DataFrame) -> DataFrame:
     """Count and unrounded percentage per status as stored."""
     g = df.groupBy("call_status").agg(F.count(F.lit(1)).alias("calls"))
-    return g.select(
-        "call_status", "calls", (F.lit(100.0) * F.col("calls") / F.sum("calls").over(Window.partitionBy())).alias("pct")
+    return with_total(g, "calls").select(
+        "call_status", "calls", (F.lit(100.0) * F.col("calls") / F.col("_total")).alias("pct")
     ).orderBy(F.col("calls").desc(), "call_status")
 
 
@@ -134,9 +136,8 @@ def monthly_volume(df: DataFrame) -> DataFrame:
 def monthly_success_rate(df: DataFrame) -> DataFrame:
     """Monthly success percentage and the unweighted mean of the monthly values."""
     g = df.groupBy("month").agg((F.lit(100.0) * F.sum("is_success") / F.count(F.lit(1))).alias("success_pct"))
-    return g.select("month", "success_pct", F.avg("success_pct").over(Window.partitionBy()).alias("mean_pct")).orderBy(
-        "month"
-    )
+    mean = g.agg(F.avg("success_pct").alias("mean_pct"))
+    return g.join(F.broadcast(mean), how="cross").select("month", "success_pct", "mean_pct").orderBy("month")
 
 
 def weekday_hour_matrix(df: DataFrame) -> DataFrame:
