@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from callscope.functions.columns import distinct_rows
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 
 BUCKETS = 64
@@ -41,7 +42,7 @@ def latest_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Versions of one call are few, so the window on call_id holds a handful of
     rows per key.
     """
-    distinct = rows.select(*RAW_COLUMNS).dropDuplicates()
+    distinct = distinct_rows(rows.select(*RAW_COLUMNS))
     per_call = Window.partitionBy("call_id")
     latest = distinct.withColumn("_max", F.max("created_at").over(per_call)).where(F.col("created_at") == F.col("_max"))
     tied = latest.withColumn("_n", F.count(F.lit(1)).over(per_call))

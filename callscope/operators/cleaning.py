@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from callscope.functions.columns import (
     call_date_of,
     call_start,
+    distinct_rows,
     parse_duration,
 )
 from callscope.functions.skew import attach_key_counts
@@ -58,7 +59,7 @@ def profile_table(raw: DataFrame) -> DataFrame:
 
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Each distinct row once; NULLs compare equal, text compares exactly."""
-    return raw.dropDuplicates()
+    return distinct_rows(raw)
 
 
 def parse_call_datetime(df: DataFrame) -> DataFrame:
@@ -210,17 +211,36 @@ def typed_calls(distinct: DataFrame) -> DataFrame:
 
 def cleaning_stats(typed: DataFrame, k: float = 3.0, floor: float = 0.0) -> CleaningStats:
     """Modes, fences and capped median, in two aggregate passes."""
+    return cleaning_stats_and_counts(typed, k, floor)[0]
+
+
+def cleaning_stats_and_counts(typed: DataFrame, k: float = 3.0, floor: float = 0.0) -> tuple[CleaningStats, dict]:
+    """Cleaning statistics plus the row count and how many durations each fence clips.
+
+    Pass one: modes and quartiles.  Pass two (fences now known): the median
+    of the clipped durations and the counts, in the same aggregate.
+    """
     row = typed.agg(
         F.mode("language", True).alias("lang"),
         F.mode("voicebot_flow", True).alias("flow"),
         F.percentile(F.col("call_duration"), [0.25, 0.75]).alias("q"),
     ).first()
     if row["q"] is None:
-        return CleaningStats(row["lang"], row["flow"], None, None, None, None, None, None, None)
+        n = typed.count()
+        stats = CleaningStats(row["lang"], row["flow"], None, None, None, None, None, None, None)
+        return stats, {"rows": n, "capped_low": 0, "capped_high": 0}
     fences = Fences(float(row["q"][0]), float(row["q"][1]), k)
     lo, hi = max(floor, fences.lower), fences.upper
-    med = median_of(typed.select(clip_to(F.col("call_duration"), lo, hi).alias("d")), "d")
-    return CleaningStats(row["lang"], row["flow"], fences.q1, fences.q3, fences.lower, fences.upper, lo, hi, med)
+    d = F.col("call_duration")
+    second = typed.agg(
+        F.percentile(clip_to(d, lo, hi), 0.5).alias("m"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(d < F.lit(lo), 1)).alias("capped_low"),
+        F.count(F.when(d > F.lit(hi), 1)).alias("capped_high"),
+    ).first()
+    stats = CleaningStats(row["lang"], row["flow"], fences.q1, fences.q3, fences.lower, fences.upper, lo, hi,
+                          float(second["m"]))
+    return stats, {c: second[c] for c in ("rows", "capped_low", "capped_high")}
 
 
 def apply_cleaning(typed: DataFrame, stats: CleaningStats) -> DataFrame:
@@ -260,7 +280,7 @@ def clean_calls(raw: DataFrame, k: float = 3.0, floor: float = 0.0) -> DataFrame
     plans.clean_table.build_clean_table), since statistics and the final
     projection each read them.
     """
-    typed = typed_calls(raw.select(*RAW_COLUMNS).dropDuplicates())
+    typed = typed_calls(distinct_rows(raw.select(*RAW_COLUMNS)))
     stats = cleaning_stats(typed, k, floor)
     return clean_with_stats(typed, stats)
 

@@ -20,6 +20,7 @@ from callscope.functions.columns import (
     call_date_of,
     count_where,
     day_name,
+    distinct_rows,
     exact,
     hour_of_time,
     mean_half_up,
@@ -40,7 +41,7 @@ def prepare_calls(raw: DataFrame) -> DataFrame:
     Text columns stay exactly as stored.  Deduplication hashes all 15 columns,
     so even a caller with a huge share of rows spreads over every task.
     """
-    return typed_report_rows(raw.select(*RAW_COLUMNS).dropDuplicates())
+    return typed_report_rows(distinct_rows(raw.select(*RAW_COLUMNS)))
 
 
 def typed_report_rows(distinct: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from callscope.operators.cleaning import CleaningStats, cleaning_stats, clean_with_stats, typed_calls
+from callscope.functions.columns import distinct_rows
+from callscope.operators.cleaning import CleaningStats, cleaning_stats_and_counts, clean_with_stats, typed_calls
 from callscope.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 STATS_FILE = "cleaning_stats.json"
@@ -23,7 +23,7 @@ STATS_FILE = "cleaning_stats.json"
 
 def store_distinct(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Write the distinct raw rows to `path` and return them read back."""
-    raw.select(*RAW_COLUMNS).dropDuplicates().write.mode("overwrite").parquet(path)
+    distinct_rows(raw.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(path)
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
@@ -38,12 +38,7 @@ def build_clean_table(spark: SparkSession, raw: DataFrame, path: str, k: float =
     if distinct is None:
         distinct = store_distinct(spark, raw, os.path.join(path, "distinct_raw"))
     typed = typed_calls(distinct)
-    stats = cleaning_stats(typed, k, floor)
-    counts = typed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("call_duration") < F.lit(stats.clip_low), 1)).alias("capped_low"),
-        F.count(F.when(F.col("call_duration") > F.lit(stats.clip_high), 1)).alias("capped_high"),
-    ).first()
+    stats, counts = cleaning_stats_and_counts(typed, k, floor)
     raw_rows = raw.count()
     clean = clean_with_stats(typed, stats)
     clean.write.mode("overwrite").parquet(os.path.join(path, "clean"))

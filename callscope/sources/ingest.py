@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import call_date_of, whole_seconds
+from callscope.functions.columns import call_date_of, distinct_rows, whole_seconds
 from callscope.operators.quality import validate_calls
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -49,9 +49,11 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return reader.parquet(path)
 
 
-def split_conflicts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(unique, conflicting): distinct rows whose call_id occurs once, and all rows of the others."""
-    distinct = raw.select(*RAW_COLUMNS).dropDuplicates()
+def split_conflicts(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(unique, conflicting): distinct rows whose call_id occurs once, and all rows of the others.
+
+    A call has few versions, so the window on call_id holds a handful of rows per key.
+    """
     counted = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("call_id")))
     unique = counted.where(F.col("_versions") == 1).drop("_versions")
     conflicting = counted.where(F.col("_versions") > 1).select(
@@ -91,10 +93,11 @@ def ingest_call_records(
     new version of the calls table, then points `database.table` at it.
     Returns the stored table.
     """
-    validate_calls(raw.select(*RAW_COLUMNS).dropDuplicates()).write.mode("overwrite").parquet(
-        os.path.join(path, "validation")
-    )
-    unique, conflicting = split_conflicts(raw)
+    distinct_path = os.path.join(path, "distinct_landing")
+    distinct_rows(raw.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(distinct_path)
+    distinct = spark.read.schema(RAW_SCHEMA).parquet(distinct_path)
+    validate_calls(distinct).write.mode("overwrite").parquet(os.path.join(path, "validation"))
+    unique, conflicting = split_conflicts(distinct)
     conflicting.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
     version = os.path.join(path, "calls", f"v-{uuid.uuid4().hex[:12]}")
     type_calls(unique).write.parquet(version)

@@ -4,12 +4,11 @@ import datetime as dt
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators import cleaning, features
 from callscope.plans.clean_table import build_clean_table, read_clean_table
-from callscope.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from callscope.schema import CLEAN_COLUMNS
 from callscope.sources.tables import read_call_records
 
 

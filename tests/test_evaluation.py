@@ -2,8 +2,6 @@
 
 import os
 
-import duckdb
-import pytest
 
 from callscope.operators import evaluation
 from callscope.sources.tables import read_call_scores

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from callscope.operators import modelling
 from callscope.plans.clean_table import build_clean_table, read_clean_table
@@ -10,8 +9,6 @@ from callscope.schema import CLEAN_SCHEMA, FEATURES
 from callscope.sources.csv import read_calls_csv, write_calls_csv
 from callscope.sources.tables import read_call_records
 
-from helpers import assert_rows_equal
-
 
 def _rows(spark, n0, n1):
     return spark.createDataFrame([(f"c{i}", 0) for i in range(n0)] + [(f"d{i}", 1) for i in range(n1)],
