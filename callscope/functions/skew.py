@@ -3,9 +3,10 @@
 A call log is dominated by a few callers (a shared test line can make a tenth
 of all calls or more).  Joining per-customer figures back onto calls on
 customer_id would send every row of such a caller to one task.  Here the few
-heaviest keys are found with a distributed top-k (a bounded list, so it can be
-broadcast), their rows are spread over many salt values, and the lookup rows of
-those keys are replicated once per salt.  Every other key joins unchanged.
+heaviest keys are found with a distributed top-k, their rows are spread over
+many salt values, and the lookup rows of those keys are replicated once per
+salt.  Every other key joins unchanged.  Only the bounded hot-key list (at
+most HOT_KEYS values) reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,49 +16,42 @@ from pyspark.sql import functions as F
 
 from callscope.functions.columns import stable_hash
 
-# Keys treated as hot: the heaviest HOT_KEYS by row count.  The list is
-# broadcast, so its size is fixed by this bound, not by the data.
+# Keys treated as hot: the heaviest HOT_KEYS by row count.  The list travels
+# in the plan as literals, so its size is fixed by this bound, not by the data.
 HOT_KEYS = 64
 # Salt values a hot key's rows are spread over.
 SALTS = 64
 
 
-def heaviest_keys(counts: DataFrame, key: str, count_col: str, top: int = HOT_KEYS) -> DataFrame:
-    """The `top` keys with the most rows, as a bounded one-column table."""
-    return counts.orderBy(F.col(count_col).desc(), F.col(key)).limit(top).select(key)
+def heaviest_keys(counts: DataFrame, key: str, count_col: str, top: int = HOT_KEYS) -> list:
+    """The `top` keys with the most rows: a distributed top-k, at most `top` values to the driver."""
+    return [r[key] for r in counts.orderBy(F.col(count_col).desc(), F.col(key)).limit(top).select(key).collect()]
 
 
 def salted_lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    hot: DataFrame,
+    hot: list,
     row_cols: list[str],
     salts: int = SALTS,
     how: str = "left",
 ) -> DataFrame:
-    """Join `lookup` (one row per key) onto `rows` on `key`, salting hot keys.
+    """Join `lookup` (one row per key) onto `rows` on `key`, salting the hot keys.
 
-    `hot` is a bounded list of keys (see heaviest_keys); it is broadcast.
-    `row_cols` are the row columns the salt is hashed from, so a hot key's
-    rows spread over `salts` tasks independently of partitioning.
+    A hot key's rows get a salt hashed from `row_cols`, so they spread over
+    `salts` tasks independently of partitioning; its lookup row is repeated
+    once per salt.  Other keys join with salt 0.
     """
-    flagged = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
-    salted_rows = rows.join(flagged, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(stable_hash(*row_cols, seed=7), F.lit(salts))).otherwise(F.lit(0)),
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    salted_rows = rows.withColumn(
+        "_salt", F.when(is_hot, F.pmod(stable_hash(*row_cols, seed=7), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     )
-    salted_lookup = (
-        lookup.join(flagged, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_hot")
+    salted_lookup = lookup.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt", "_hot")
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 
 
 def attach_key_counts(rows: DataFrame, key: str, name: str, row_cols: list[str]) -> DataFrame:
