@@ -24,6 +24,7 @@ from callscope.operators import (
     findings,
     locations,
     modelling,
+    operations,
     quality,
     reports,
     sketches,
@@ -146,6 +147,19 @@ def sip_code_report(spark, folder):
     return reports.sip_code_report(calls(spark, folder))
 
 
+# Operational monitoring over the cleaned table.
+def first_call_resolution(spark, folder):
+    return operations.first_call_resolution(clean(spark, folder))
+
+
+def agent_daily_load(spark, folder):
+    return operations.agent_daily_load(clean(spark, folder))
+
+
+def failure_spikes(spark, folder):
+    return operations.failure_spikes(clean(spark, folder))
+
+
 def share_of_total(spark, folder):
     return reports.share_of_total(clean(spark, folder), ["call_status"])
 
