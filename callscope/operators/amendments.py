@@ -23,31 +23,38 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from callscope.functions.columns import distinct_rows
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 
 BUCKETS = 64
 
 _TABLE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 _HELD_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+_STAGED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("tied", T.BooleanType())])
 
 
 def bucket_of(c: str = "call_id", buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
 
-def latest_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined): per call_id the single latest distinct row, or all tied latest rows.
+def labelled_latest(rows: DataFrame) -> DataFrame:
+    """Per call_id its latest distinct rows, with `tied` set when more than one row is latest.
 
     Versions of one call are few, so the window on call_id holds a handful of
-    rows per key.
+    rows per key.  Rows are shuffled once, on call_id: that partitioning also
+    clusters whole rows, so the copy removal and both windows run in the same
+    tasks without a second exchange.
     """
-    distinct = distinct_rows(rows.select(*RAW_COLUMNS))
+    distinct = rows.select(*RAW_COLUMNS).repartition("call_id").dropDuplicates()
     per_call = Window.partitionBy("call_id")
     latest = distinct.withColumn("_max", F.max("created_at").over(per_call)).where(F.col("created_at") == F.col("_max"))
-    tied = latest.withColumn("_n", F.count(F.lit(1)).over(per_call))
-    kept = tied.where(F.col("_n") == 1).select(*RAW_COLUMNS)
-    quarantined = tied.where(F.col("_n") > 1).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
+    return latest.select(*RAW_COLUMNS, (F.count(F.lit(1)).over(per_call) > 1).alias("tied"))
+
+
+def latest_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined): per call_id the single latest distinct row, or all tied latest rows."""
+    labelled = labelled_latest(rows)
+    kept = labelled.where(~F.col("tied")).select(*RAW_COLUMNS)
+    quarantined = labelled.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
     return kept, quarantined
 
 
@@ -106,12 +113,14 @@ class CallTable:
         held = held_all.join(F.broadcast(touched), "bucket", "left_semi")
         held_elsewhere = held_all.join(F.broadcast(touched), "bucket", "left_anti").select(*_HELD_SCHEMA.fieldNames())
         candidates = current.select(*RAW_COLUMNS).unionByName(held.select(*RAW_COLUMNS)).unionByName(changes.select(*RAW_COLUMNS))
-        kept, quarantined = latest_versions(candidates)
+        # One evaluation of the merge: kept and tied rows are staged together,
+        # split by the `tied` folder, then moved into place.
         staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
-        kept.write.parquet(os.path.join(staging, "kept"))
-        held_elsewhere.unionByName(quarantined).write.parquet(os.path.join(staging, "quarantined"))
-        staged_kept = self.spark.read.parquet(os.path.join(staging, "kept"))
-        self._replace_buckets(staged_kept, self.table_path, touched, RAW_SCHEMA)
+        labelled_latest(candidates).write.partitionBy("tied").parquet(os.path.join(staging, "latest"))
+        staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(os.path.join(staging, "latest"))
+        self._replace_buckets(staged.where(~F.col("tied")).select(*RAW_COLUMNS), self.table_path, touched, RAW_SCHEMA)
+        quarantined = staged.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
+        held_elsewhere.unionByName(quarantined).write.mode("overwrite").parquet(os.path.join(staging, "quarantined"))
         self.spark.read.parquet(os.path.join(staging, "quarantined")).write.mode("overwrite").parquet(self.quarantine_path)
         self._remove(staging)
 
