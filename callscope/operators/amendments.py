@@ -75,9 +75,15 @@ class CallTable:
         self.quarantine_path = os.path.join(path, "quarantine")
 
     def _write(self, df: DataFrame, target: str, mode: str) -> None:
+        """Write rows into their bucket folders.
+
+        Rows are rebalanced on the bucket: each task writes one bucket's rows,
+        and adaptive execution splits a large bucket over several tasks (and
+        files) instead of sending all of it to one writer.
+        """
         (
             df.withColumn("bucket", bucket_of("call_id", self.buckets))
-            .repartition("bucket")
+            .hint("rebalance", "bucket")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
