@@ -8,6 +8,8 @@ These reports watch the call centre day to day rather than describe it:
 * agent_daily_load: per human agent and day, the load and its busiest hour.
 * failure_spikes: calendar hours whose failure rate jumps above the recent
   rate of the same hour of day, for alerting on SIP failures.
+* failed_call_recovery: how often a failed or dropped call is followed by a
+  callback, and by a completed call, of the same customer within a day.
 
 None of them sorts or windows all calls of one customer or agent in one task:
 "is there a later call within a day" is answered from per-minute aggregates,
@@ -31,15 +33,33 @@ def epoch_seconds(ts: Column | str) -> Column:
     return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
-def mark_followed(clean: DataFrame, within_hours: int = 24, bucket_seconds: int = 60) -> DataFrame:
-    """Add `followed`: another call of the same customer starts after this one, within `within_hours`.
+def mark_followed(
+    clean: DataFrame,
+    within_hours: int = 24,
+    bucket_seconds: int = 60,
+    follower: Column | None = None,
+    name: str = "followed",
+) -> DataFrame:
+    """Add `name`: a later call of the same customer, matching `follower`, starts within `within_hours`.
 
-    A call is followed inside its own `bucket_seconds` bucket unless it starts
-    at the bucket's last start; then the next call is the first call of the
-    customer's next non-empty bucket.  Both figures come from one row per
-    (customer, bucket), so a caller with a huge share of calls never lands in
-    one task; the join back is on (customer, bucket).  Calls with no known
-    start or customer are neither followed nor followers (`followed` is NULL).
+    `follower` is a condition on the later call (any call when None); "later"
+    means a strictly later start.  See mark_followed_by.
+    """
+    return mark_followed_by(clean, {name: follower}, within_hours, bucket_seconds)
+
+
+def mark_followed_by(
+    clean: DataFrame, followers: dict[str, Column | None], within_hours: int = 24, bucket_seconds: int = 60
+) -> DataFrame:
+    """Add one flag per entry of `followers`: a later call of the same customer matching it starts in time.
+
+    A call is followed inside its own `bucket_seconds` bucket when the
+    bucket's last matching call starts after it; otherwise the next match is
+    the earliest one in the customer's later buckets.  All figures come from
+    one row per (customer, bucket), computed for every flag in the same
+    aggregate, so a caller with a huge share of calls never lands in one task;
+    the join back is on (customer, bucket).  Calls with no known start or
+    customer are neither followed nor followers (their flags are NULL).
     """
     limit = within_hours * 3600
     if bucket_seconds > limit:
@@ -47,15 +67,28 @@ def mark_followed(clean: DataFrame, within_hours: int = 24, bucket_seconds: int
     has_start = F.col("call_datetime").isNotNull() & F.col("customer_id").isNotNull()
     known = clean.where(has_start).withColumn("_t", epoch_seconds("call_datetime"))
     known = known.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds)))
-    buckets = known.groupBy("customer_id", "_bucket").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    by_customer = Window.partitionBy("customer_id").orderBy("_bucket")
-    buckets = buckets.withColumn("_next_first", F.lead("_first").over(by_customer)).drop("_first")
+    parts = []
+    for i, cond in enumerate(followers.values()):
+        match_t = F.col("_t") if cond is None else F.when(F.coalesce(cond, F.lit(False)), F.col("_t"))
+        parts += [F.min(match_t).alias(f"_first{i}"), F.max(match_t).alias(f"_last{i}")]
+    buckets = known.groupBy("customer_id", "_bucket").agg(*parts)
+    # Earliest match in the later buckets: a running minimum over buckets in
+    # descending order, which Spark computes in one pass per customer.
+    later = Window.partitionBy("customer_id").orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    for i in range(len(followers)):
+        buckets = buckets.withColumn(f"_next{i}", F.min(f"_first{i}").over(later)).drop(f"_first{i}")
     joined = known.join(buckets, ["customer_id", "_bucket"])
-    followed = (F.col("_t") < F.col("_last")) | (
-        F.col("_next_first").isNotNull() & (F.col("_next_first") - F.col("_t") <= F.lit(limit))
-    )
-    unknown = clean.where(~has_start).withColumn("followed", F.lit(None).cast("boolean"))
-    return joined.withColumn("followed", followed).drop("_t", "_bucket", "_last", "_next_first").unionByName(unknown)
+    helpers = ["_t", "_bucket"]
+    for i, name in enumerate(followers):
+        flag = F.coalesce(F.col(f"_last{i}") > F.col("_t"), F.lit(False)) | F.coalesce(
+            F.col(f"_next{i}") - F.col("_t") <= F.lit(limit), F.lit(False)
+        )
+        joined = joined.withColumn(name, flag)
+        helpers += [f"_last{i}", f"_next{i}"]
+    unknown = clean.where(~has_start)
+    for name in followers:
+        unknown = unknown.withColumn(name, F.lit(None).cast("boolean"))
+    return joined.drop(*helpers).unionByName(unknown)
 
 
 def first_call_resolution(clean: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -152,3 +185,36 @@ def failure_spikes(clean: DataFrame, factor: float = 2.0, trailing_days: int = 7
         F.round(base, 4).alias("trailing_rate"),
         F.col("_base_calls").alias("trailing_calls"),
     ).orderBy("call_date", "hour")
+
+
+def failed_call_recovery(clean: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Per month and status, for failed and dropped calls: how often the customer got through later.
+
+    `callback_calls` counts calls followed within `within_hours` by a call of
+    type Callback to the same customer; `recovered_calls` counts calls
+    followed within the same time by a completed call of that customer (of any
+    type).  Rates are percentages of the calls with a known start.
+    """
+    lost = F.col("call_status").isin("Failed", "Dropped")
+    marked = mark_followed_by(
+        clean, {"_callback": F.col("call_type") == F.lit("Callback"), "_recovered": status_is("Completed")}, within_hours
+    )
+    g = (
+        marked.where(lost)
+        .groupBy("month", "call_status")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            count_where(F.col("_callback").isNotNull()).alias("_known"),
+            count_where(F.col("_callback")).alias("callback_calls"),
+            count_where(F.col("_recovered")).alias("recovered_calls"),
+        )
+    )
+    return g.select(
+        "month",
+        "call_status",
+        "calls",
+        "callback_calls",
+        pct_half_up(F.col("callback_calls"), F.col("_known")).alias("callback_rate"),
+        "recovered_calls",
+        pct_half_up(F.col("recovered_calls"), F.col("_known")).alias("recovery_rate"),
+    ).orderBy("month", "call_status")

@@ -160,6 +160,10 @@ def failure_spikes(spark, folder):
     return operations.failure_spikes(clean(spark, folder))
 
 
+def failed_call_recovery(spark, folder):
+    return operations.failed_call_recovery(clean(spark, folder))
+
+
 def share_of_total(spark, folder):
     return reports.share_of_total(clean(spark, folder), ["call_status"])
 

@@ -9,17 +9,24 @@ from callscope.schema import CLEAN_SCHEMA
 BASE = dt.datetime(2024, 3, 1, 8, 0, 0)
 
 
-def _row(i, cust, start, status="Completed", agent="NO_AGENT", flow="Billing", duration=60.0):
+def _row(i, cust, start, status="Completed", agent="NO_AGENT", flow="Billing", duration=60.0, call_type="Inbound"):
     day = start.date() if start else dt.date(2024, 3, 1)
     hour = start.hour if start else None
     return (
         f"C{i:04d}", cust, day, start.strftime("%H:%M:%S") if start else "bad", duration, status,
-        200 if status == "Completed" else 486, "X", "S", agent, flow, "Inbound", "English", None,
+        200 if status == "Completed" else 486, "X", "S", agent, flow, call_type, "English", None,
         start, hour, day.strftime("%A"), day.strftime("%Y-%m"), 1, day.weekday() >= 5, duration / 60,
         "Morning", int(status == "Completed"), 0, 1, 0,
     )
 
 
+def _pct(part, whole):
+    """100 * part / whole rounded half up to two decimals, exactly."""
+    if not whole:
+        return None
+    return float((Fraction(100 * part, whole) * 100 + Fraction(1, 2)) // 1 / 100)
+
+
 def _frame(spark, rows):
     return spark.createDataFrame([_row(i, *r) for i, r in enumerate(rows)], CLEAN_SCHEMA)
 
@@ -40,15 +47,15 @@ FCR_ROWS = [
 ]
 
 
-def _brute_followed(rows, within=D):
+def _brute_followed(rows, within=D, follower=lambda r: True):
     out = []
     for i, (cust, start, *_rest) in enumerate(rows):
         if start is None or cust is None:
             out.append(None)
             continue
         out.append(any(
-            j != i and c == cust and s is not None and start < s <= start + within
-            for j, (c, s, *_r) in enumerate(rows)
+            j != i and r[0] == cust and r[1] is not None and start < r[1] <= start + within and follower(r)
+            for j, r in enumerate(rows)
         ))
     return out
 
@@ -78,7 +85,7 @@ def test_first_call_resolution_groups(spark):
         n, known, resolved = want.get((month, flow), (0, 0, 0))
         want[(month, flow)] = (n + 1, known + (f is not None), resolved + (f is False))
     for k, (n, known, resolved) in want.items():
-        rate = float(round(Fraction(100 * resolved, known), 2)) if known else None
+        rate = _pct(resolved, known)
         assert got[k] == (n, resolved, known - resolved, rate)
     assert set(got) == set(want)
 
@@ -136,3 +143,47 @@ def test_mark_followed_spreads_one_heavy_caller(spark):
     want = {f"C{i:04d}": f for i, f in enumerate(_brute_followed(rows))}
     assert got == want
     assert sum(v is False for v in got.values()) == 2
+
+
+# Made-up calls for recovery: failed and dropped calls followed by callbacks,
+# completed calls, both or neither, in the same minute and later, with a tie.
+RECOVERY_ROWS = [
+    ("A", BASE, "Failed"), ("A", BASE + 30 * S, "Completed", "NO_AGENT", "F", 60.0, "Callback"),
+    ("B", BASE, "Dropped"), ("B", BASE + 2 * H, "Failed", "NO_AGENT", "F", 60.0, "Callback"),
+    ("B", BASE + 3 * H, "Completed"), ("B", BASE + 3 * H, "Dropped"),
+    ("C", BASE, "Failed"), ("C", BASE + D + S, "Completed", "NO_AGENT", "F", 60.0, "Callback"),
+    ("E", BASE + 10 * S, "Completed", "NO_AGENT", "F", 60.0, "Callback"), ("E", BASE + 10 * S, "Failed"),
+    ("F", None, "Failed"), ("G", dt.datetime(2024, 4, 2, 9), "Dropped"),
+    ("G", dt.datetime(2024, 4, 2, 9, 0, 40), "Transferred", "NO_AGENT", "F", 60.0, "Callback"),
+]
+
+
+def _is_callback(r):
+    return len(r) > 6 and r[6] == "Callback"
+
+
+def _is_completed(r):
+    return (r[2] if len(r) > 2 else "Completed") == "Completed"
+
+
+def test_mark_followed_by_condition(spark):
+    df = _frame(spark, RECOVERY_ROWS)
+    got = {r["call_id"]: r["cb"] for r in
+           operations.mark_followed(df, follower=df["call_type"] == "Callback", name="cb").collect()}
+    assert got == {f"C{i:04d}": f for i, f in enumerate(_brute_followed(RECOVERY_ROWS, follower=_is_callback))}
+
+
+def test_failed_call_recovery_against_brute_force(spark):
+    got = {(r["month"], r["call_status"]): tuple(r)[2:] for r in
+           operations.failed_call_recovery(_frame(spark, RECOVERY_ROWS)).collect()}
+    cb = _brute_followed(RECOVERY_ROWS, follower=_is_callback)
+    ok = _brute_followed(RECOVERY_ROWS, follower=_is_completed)
+    want = {}
+    for r, c, k in zip(RECOVERY_ROWS, cb, ok):
+        if r[2] not in ("Failed", "Dropped"):
+            continue
+        month = (r[1].date() if r[1] else dt.date(2024, 3, 1)).strftime("%Y-%m")
+        n, known, nc, nk = want.get((month, r[2]), (0, 0, 0, 0))
+        want[(month, r[2])] = (n + 1, known + (c is not None), nc + bool(c), nk + bool(k))
+
+    assert got == {k: (n, nc, _pct(nc, known), nk, _pct(nk, known)) for k, (n, known, nc, nk) in want.items()}
