@@ -92,9 +92,19 @@ class CallTable:
 
     def create(self, records: DataFrame) -> None:
         """Start the table from delivered records (exact copies once, ties quarantined)."""
-        kept, quarantined = latest_versions(records)
-        self._write(kept, self.table_path, "overwrite")
-        quarantined.write.mode("overwrite").parquet(self.quarantine_path)
+        staging, staged = self._stage_latest(records)
+        self._write(staged.where(~F.col("tied")).select(*RAW_COLUMNS), self.table_path, "overwrite")
+        tied = staged.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
+        tied.write.mode("overwrite").parquet(self.quarantine_path)
+        self._remove(staging)
+
+    def _stage_latest(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Evaluate the latest versions of `rows` once: kept and tied rows are
+        written together under a fresh staging folder, split by the `tied`
+        folder, and read back from there."""
+        staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
+        labelled_latest(rows).write.partitionBy("tied").parquet(os.path.join(staging, "latest"))
+        return staging, self.spark.read.schema(_STAGED_SCHEMA).parquet(os.path.join(staging, "latest"))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_TABLE_SCHEMA).parquet(self.table_path).select(*RAW_COLUMNS)
@@ -119,11 +129,7 @@ class CallTable:
         held = held_all.join(F.broadcast(touched), "bucket", "left_semi")
         held_elsewhere = held_all.join(F.broadcast(touched), "bucket", "left_anti").select(*_HELD_SCHEMA.fieldNames())
         candidates = current.select(*RAW_COLUMNS).unionByName(held.select(*RAW_COLUMNS)).unionByName(changes.select(*RAW_COLUMNS))
-        # One evaluation of the merge: kept and tied rows are staged together,
-        # split by the `tied` folder, then moved into place.
-        staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
-        labelled_latest(candidates).write.partitionBy("tied").parquet(os.path.join(staging, "latest"))
-        staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(os.path.join(staging, "latest"))
+        staging, staged = self._stage_latest(candidates)
         self._replace_buckets(staged.where(~F.col("tied")).select(*RAW_COLUMNS), self.table_path, touched, RAW_SCHEMA)
         quarantined = staged.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
         held_elsewhere.unionByName(quarantined).write.mode("overwrite").parquet(os.path.join(staging, "quarantined"))
