@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import count_where, exact, mean_half_up, pct_half_up, status_is
+from callscope.functions.columns import count_where, exact, half_up_div, mean_half_up, pct_half_up, status_is
 from callscope.schema import NO_AGENT
 
 
@@ -171,18 +171,20 @@ def failure_spikes(clean: DataFrame, factor: float = 2.0, trailing_days: int = 7
     with_base = hours.withColumn("_base_calls", F.sum("calls").over(trailing)).withColumn(
         "_base_failed", F.sum("failed").over(trailing)
     )
-    rate = F.col("failed") / F.col("calls")
-    base = F.col("_base_failed") / F.col("_base_calls")
-    flagged = with_base.where(
-        (F.col("calls") >= F.lit(min_calls)) & (F.col("_base_calls") > 0) & (rate > F.lit(factor) * base)
-    )
+    # failed / calls > factor * base_failed / base_calls, compared on exact
+    # decimals by cross-multiplying, so no rounding decides a borderline hour.
+    wide = "decimal(38,6)"
+    exceeds = F.col("failed").cast(wide) * F.col("_base_calls") > F.lit(str(factor)).cast(wide) * F.col(
+        "_base_failed"
+    ) * F.col("calls")
+    flagged = with_base.where((F.col("calls") >= F.lit(min_calls)) & (F.col("_base_calls") > 0) & exceeds)
     return flagged.select(
         "call_date",
         "hour",
         "calls",
         "failed",
-        F.round(rate, 4).alias("failure_rate"),
-        F.round(base, 4).alias("trailing_rate"),
+        half_up_div(F.col("failed"), F.col("calls"), 4).alias("failure_rate"),
+        half_up_div(F.col("_base_failed"), F.col("_base_calls"), 4).alias("trailing_rate"),
         F.col("_base_calls").alias("trailing_calls"),
     ).orderBy("call_date", "hour")
 

@@ -187,3 +187,17 @@ def test_failed_call_recovery_against_brute_force(spark):
         want[(month, r[2])] = (n + 1, known + (c is not None), nc + bool(c), nk + bool(k))
 
     assert got == {k: (n, nc, _pct(nc, known), nk, _pct(nk, known)) for k, (n, known, nc, nk) in want.items()}
+
+
+def test_failure_spikes_match_reference_sql(spark, data_dir):
+    import os
+
+    from callscope.operators.operations_sql import FAILURE_SPIKES_SQL
+    from callscope.plans import queries
+
+    from helpers import assert_rows_equal, duck
+
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        got = queries.failure_spikes(spark, folder).collect()
+        assert_rows_equal(got, duck(folder).execute(FAILURE_SPIKES_SQL).fetchall(), ordered=True)
