@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the failure-spike report, used to test it.
+"""Reference SQL (DuckDB dialect) for two operational reports, used to test them.
 
 It reads a table `call_records` holding the raw log.  Cleaning keeps every
 distinct row and changes neither status nor start, so the hourly failure
@@ -37,3 +37,41 @@ WHERE calls >= 10 AND base_calls > 0
   AND CAST(failed AS HUGEINT) * base_calls > 2 * CAST(base_failed AS HUGEINT) * calls
 ORDER BY call_date, hour
 """
+
+# First-call resolution over the same distinct rows: the month comes from the
+# call's start, the flow takes the cleaning's fill (the commonest flow, the
+# smallest on ties), and a call is followed when the same customer has another
+# call 1 to 86,400 seconds later.
+FIRST_CALL_RESOLUTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM call_records),
+flow_mode AS (
+  SELECT voicebot_flow AS m FROM d WHERE voicebot_flow IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, voicebot_flow LIMIT 1
+),
+c AS (
+  SELECT customer_id, call_status,
+         strftime(try_strptime(call_date || ' ' || call_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month,
+         coalesce(voicebot_flow, (SELECT m FROM flow_mode)) AS voicebot_flow,
+         CAST(epoch(try_strptime(call_date || ' ' || call_time, '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS t
+  FROM d
+),
+f AS (
+  SELECT *,
+         CASE WHEN t IS NOT NULL AND customer_id IS NOT NULL THEN
+           count(t) OVER (PARTITION BY customer_id ORDER BY t RANGE BETWEEN 1 FOLLOWING AND 86400 FOLLOWING) > 0
+         END AS followed
+  FROM c
+)
+SELECT month, voicebot_flow,
+       count(*) AS completed_calls,
+       count(*) FILTER (WHERE NOT followed) AS resolved_calls,
+       count(*) FILTER (WHERE followed) AS followed_calls,
+       CASE WHEN count(followed) > 0 THEN
+         CAST((CAST(count(*) FILTER (WHERE NOT followed) AS HUGEINT) * 20000 + count(followed))
+              // (2 * CAST(count(followed) AS HUGEINT)) AS DOUBLE) / 100
+       END AS fcr_rate
+FROM f
+WHERE call_status = 'Completed'
+GROUP BY ALL
+ORDER BY month, voicebot_flow
+"""

@@ -201,3 +201,19 @@ def test_failure_spikes_match_reference_sql(spark, data_dir):
         folder = os.path.join(data_dir, name)
         got = queries.failure_spikes(spark, folder).collect()
         assert_rows_equal(got, duck(folder).execute(FAILURE_SPIKES_SQL).fetchall(), ordered=True)
+
+
+def test_first_call_resolution_matches_reference_sql(spark, data_dir):
+    import os
+
+    from callscope.operators.operations_sql import FIRST_CALL_RESOLUTION_SQL
+    from callscope.plans import queries
+
+    from helpers import assert_rows_equal, duck
+
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        got = queries.first_call_resolution(spark, folder).collect()
+        want = duck(folder).execute(FIRST_CALL_RESOLUTION_SQL).fetchall()
+        assert len(want) > 0
+        assert_rows_equal(got, want, ordered=True)
