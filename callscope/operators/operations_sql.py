@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for two operational reports, used to test them.
+"""Reference SQL (DuckDB dialect) for three operational reports, used to test them.
 
-It reads a table `call_records` holding the raw log.  Cleaning keeps every
-distinct row and changes neither status nor start, so the hourly failure
-counts of the cleaned table equal those of the distinct raw rows.  The spike
-test and the rounding work on integers.
+Each reads a table `call_records` holding the raw log.  Cleaning keeps every
+distinct row and changes neither customer, status, call type nor start, so
+these reports over the cleaned table equal the same questions asked of the
+distinct raw rows.  Comparisons and rounding work on integers.
 """
 
 from __future__ import annotations
@@ -75,3 +75,43 @@ WHERE call_status = 'Completed'
 GROUP BY ALL
 ORDER BY month, voicebot_flow
 """
+
+# Failed-call recovery over the same distinct rows: a failed or dropped call is
+# followed by a callback (call type Callback) or by a completed call of the
+# same customer 1 to 86,400 seconds later.
+FAILED_CALL_RECOVERY_SQL = """
+WITH c AS (
+  SELECT customer_id, call_status, call_type,
+         strftime(try_strptime(call_date || ' ' || call_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month,
+         CAST(epoch(try_strptime(call_date || ' ' || call_time, '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS t
+  FROM (SELECT DISTINCT * FROM call_records)
+),
+f AS (
+  SELECT *,
+         CASE WHEN t IS NOT NULL AND customer_id IS NOT NULL THEN
+           count(t) FILTER (WHERE call_type = 'Callback')
+             OVER (PARTITION BY customer_id ORDER BY t RANGE BETWEEN 1 FOLLOWING AND 86400 FOLLOWING) > 0
+         END AS callback,
+         CASE WHEN t IS NOT NULL AND customer_id IS NOT NULL THEN
+           count(t) FILTER (WHERE call_status = 'Completed')
+             OVER (PARTITION BY customer_id ORDER BY t RANGE BETWEEN 1 FOLLOWING AND 86400 FOLLOWING) > 0
+         END AS recovered
+  FROM c
+)
+SELECT month, call_status,
+       count(*) AS calls,
+       count(*) FILTER (WHERE callback) AS callback_calls,
+       CASE WHEN count(callback) > 0 THEN
+         CAST((CAST(count(*) FILTER (WHERE callback) AS HUGEINT) * 20000 + count(callback))
+              // (2 * CAST(count(callback) AS HUGEINT)) AS DOUBLE) / 100
+       END AS callback_rate,
+       count(*) FILTER (WHERE recovered) AS recovered_calls,
+       CASE WHEN count(recovered) > 0 THEN
+         CAST((CAST(count(*) FILTER (WHERE recovered) AS HUGEINT) * 20000 + count(recovered))
+              // (2 * CAST(count(recovered) AS HUGEINT)) AS DOUBLE) / 100
+       END AS recovery_rate
+FROM f
+WHERE call_status IN ('Failed', 'Dropped')
+GROUP BY ALL
+ORDER BY month, call_status
+"""

@@ -217,3 +217,19 @@ def test_first_call_resolution_matches_reference_sql(spark, data_dir):
         want = duck(folder).execute(FIRST_CALL_RESOLUTION_SQL).fetchall()
         assert len(want) > 0
         assert_rows_equal(got, want, ordered=True)
+
+
+def test_failed_call_recovery_matches_reference_sql(spark, data_dir):
+    import os
+
+    from callscope.operators.operations_sql import FAILED_CALL_RECOVERY_SQL
+    from callscope.plans import queries
+
+    from helpers import assert_rows_equal, duck
+
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        got = queries.failed_call_recovery(spark, folder).collect()
+        want = duck(folder).execute(FAILED_CALL_RECOVERY_SQL).fetchall()
+        assert len(want) > 0
+        assert_rows_equal(got, want, ordered=True)
