@@ -41,6 +41,18 @@ def test_latest_versions_and_ties(spark):
     assert sorted((r["call_id"], r["city"]) for r in held.collect()) == [("B", "p"), ("B", "q")]
 
 
+def test_call_table_quarantines_ties_until_resolved(spark, tmp_path):
+    table = amendments.CallTable(spark, str(tmp_path / "q"), buckets=4)
+    table.create(spark.createDataFrame(_raw([("A", "x", 1), ("B", "p", 3), ("B", "q", 3), ("B", "q", 3)]), RAW_SCHEMA))
+    assert [(r["call_id"], r["city"]) for r in table.read().collect()] == [("A", "x")]
+    held = table.read_quarantine().collect()
+    assert sorted((r["call_id"], r["city"], r["reason"]) for r in held) == [
+        ("B", "p", "tied_latest_versions"), ("B", "q", "tied_latest_versions")]
+    table.merge(spark.createDataFrame(_raw([("B", "r", 4), ("C", "s", 2)]), RAW_SCHEMA))
+    assert sorted((r["call_id"], r["city"]) for r in table.read().collect()) == [("A", "x"), ("B", "r"), ("C", "s")]
+    assert table.read_quarantine().count() == 0
+
+
 def test_merge_is_idempotent_and_order_free(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     recs, amends = read_call_records(spark, folder), read_call_amendments(spark, folder)
