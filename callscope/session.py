@@ -1,17 +1,18 @@
 """Session settings and the shared working folder.
 
 Jobs that store tables or cut lineage write under the folder the cluster
-names in ``spark.checkpoint.dir``.  Only when a session has none (a local run
-or a test) is a fresh folder made and set.
+names in ``spark.checkpoint.dir``.  Only a session on one machine may do
+without: it gets a fresh local folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for scale: adaptive execution re-plans joins and coalesces or
 # splits shuffle partitions at run time, and splits skewed join partitions.
@@ -38,18 +39,37 @@ def build_session(master: str | None = None, app: str = "callscope", extra: dict
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one when unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    A session on one machine that names none gets a fresh local folder, kept
+    for as long as the session lives. On a cluster the executors could not
+    read such a folder, so there a missing setting is an error.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(
+                "Set spark.checkpoint.dir to a folder that the driver and all executors share "
+                "(for example hdfs:///tmp/callscope) before the session starts."
+            )
         path = tempfile.mkdtemp(prefix="callscope-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
-    return path
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return path.removeprefix("file:")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of a job, inside the shared folder."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a folder of its own in the shared folder and read it back.
+
+    Later steps then read finished files: a lost executor costs only its own
+    tasks, and nothing before this point runs again.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
