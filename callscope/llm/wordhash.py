@@ -97,3 +97,9 @@ def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
+def byte_gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of size bytes, by place."""
+    at = np.arange(max(0, len(data) - size + 1))
+    return _ranged_hashes(_BYTE_CODES[data], at, at + size)
