@@ -32,7 +32,7 @@ def window_facts(docs: DataFrame, window: int, buckets: int) -> DataFrame:
 
     def hashed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for row, data, offsets in wordhash.text_slices(batch.column("text"), 4 * wordhash.SLICE_BYTES):
+        for row, data, offsets in wordhash.text_slices(batch.column("text"), 2 * wordhash.SLICE_BYTES):
             starts, ends, first = wordhash.word_bounds(data, offsets)
             codes, at = wordhash.window_hashes(wordhash.word_hashes(data, starts, ends), first, window)
             text = np.searchsorted(first, at, side="right") - 1

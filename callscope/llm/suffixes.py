@@ -34,7 +34,9 @@ GRAM = 25
 #: Documents are searched for anchors in pieces of this many bytes.
 SEARCHED_BYTES = 1 << 19
 #: Anchors that a task gathers before it sends them on.
-SENT_ANCHORS = 1 << 20
+SENT_ANCHORS = 1 << 19
+#: Bytes of strings that a task refines at a time.
+REFINED_BYTES = 1 << 21
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -85,6 +87,11 @@ def anchor_facts(docs: DataFrame, length: int, gram: int, buckets: int) -> DataF
     return map_arrow(docs, search, "bucket long, codes binary, places binary, shared binary")
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def refine_buckets(data: np.ndarray, gram: int, length: int) -> np.ndarray:
     """A bucket number for each place; places where equal strings of the given length start share one.
 
@@ -148,29 +155,31 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for i in own.tolist():
                 first, count = min(seen[fragments[i]])[0], len(fragments[i]) - length + 1
                 places = [(doc, place, count) for doc, place in seen[fragments[i]]]
-                new += [(*p, i) for p in places if p[0] == first]
+                new += [(*p, codes[fragments[i]] >> 1, i) for p in places if p[0] == first]
                 old += [p for p in places if p[0] != first]
-            packed = [exchange.pack(*np.array(x, dtype=np.int64).reshape(-1, w).T[:3]) for x, w in ((new, 4), (old, 3))]
-            rows.append((bucket, b"".join(fragments[p[3]] for p in new), *packed))
+            packed = [exchange.pack(*np.array(x, dtype=np.int64).reshape(-1, w).T[:kept]) for x, w, kept in ((new, 5, 4), (old, 3, 3))]
+            rows.append((bucket, b"".join(fragments[p[4]] for p in new), *packed))
         types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)], ["bucket", "strings", "places", "repeats"])
 
     def repeats(table: pa.Table) -> pa.Table:
-        owners, places, counts = exchange.unpack_all(table.column("places"), 3)
-        known = exchange.unpack_all(table.column("repeats"), 3)
+        owners, places, counts, codes = exchange.unpack_all(table.column("places"), 4)
         data = np.frombuffer(b"".join(table.column("strings").to_pylist()), dtype=np.uint8)
-        found = known
-        if len(owners):
-            starts = np.cumsum(counts + length - 1) - (counts + length - 1)
-            inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            strings = refine_buckets(data, gram, length)[np.repeat(starts, counts) + inside]
-            whose = np.repeat(owners, counts)
-            late = np.flatnonzero(whose > exchange.least_of_equals(strings, whose)[0])
-            places = (np.repeat(places, counts) + inside)[late]
-            edges = np.flatnonzero(np.r_[True, (np.diff(places) != 1) | (np.diff(whose[late]) != 0)]) if len(late) else late
-            new = np.array([whose[late][edges], places[edges], np.diff(np.r_[edges, len(late)])])
-            found = np.concatenate([known, new], axis=1)
-        return pa.Table.from_batches([exchange.facts_by_document(found[0], [found[1], found[2]], parts)])
+        stops = np.cumsum(counts + length - 1)
+        found = [exchange.unpack_all(table.column("repeats"), 3)]
+        # Equal strings have equal anchors, so fragments can be refined in groups of anchors.
+        for _, own in exchange.runs(np.mod(codes, len(data) // REFINED_BYTES + 1)):
+            size = counts[own] + length - 1
+            strings = data[_ranges(stops[own] - size, size)]
+            starts = _ranges(np.cumsum(size) - size, counts[own])
+            whose, where = np.repeat(owners[own], counts[own]), _ranges(places[own], counts[own])
+            late = np.flatnonzero(whose > exchange.least_of_equals(refine_buckets(strings, gram, length)[starts], whose)[0])
+            if len(late):
+                whose, where = whose[late], where[late]
+                edges = np.flatnonzero(np.r_[True, (np.diff(where) != 1) | (np.diff(whose) != 0)])
+                found.append(np.array([whose[edges], where[edges], np.diff(np.r_[edges, len(late)])]))
+        owners, places, counts = np.concatenate(found, axis=1)
+        return pa.Table.from_batches([exchange.facts_by_document(owners, [places, counts], parts)])
 
     def keep(table: pa.Table, facts: dict[int, np.ndarray]) -> pa.Table:
         rows = []
