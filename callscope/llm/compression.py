@@ -9,6 +9,7 @@ labelled documents; every document is then scored whole.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
@@ -25,11 +26,13 @@ DICTIONARY_SHARE = 600
 #: Bytes of a language's dictionary, and of the pieces in which texts are compressed.
 LANGUAGE_BYTES, LANGUAGE_WINDOW = 1 << 16, 1 << 14
 #: Most words in a toxicity dictionary, and the share of its class's texts that must hold each.
-TELLING_WORDS, TELLING_SHARE = 400, 0.03
+TELLING_WORDS, TELLING_SHARE = 400, 0.02
 #: Times that a window is written out, so that a match with a dictionary shows in so short a text.
 WRITTEN = 4
 #: Misses that one ordinary text taken for toxic outweighs.
 FALSE_ALARM = 6
+#: Weaker evidence than this (odds of two to one) doesn't count.
+LEAST_EVIDENCE = 0.7
 #: Windows whose outcome each Python worker remembers.
 KNOWN_WINDOWS = 1_000_000
 
@@ -100,8 +103,8 @@ class ToxicityModel:
     """Two dictionaries, and how much each pair of compressed lengths speaks for toxicity.
 
     A window is one word. Its evidence is the log-odds of its two lengths (with
-    the ordinary and with the toxic dictionary); a text is as toxic as its most
-    toxic window, and counts as toxic from the threshold on.
+    the ordinary and with the toxic dictionary). A text counts as toxic when the
+    evidence of its windows, each pair taken once, adds up to the threshold.
     """
 
     def __init__(self, telling: dict[int, list[str]]) -> None:
@@ -123,13 +126,13 @@ class ToxicityModel:
 
         return lambda text: {known.get(w) or measure(w) for w in set(_WORDS.findall(text.lower()))}
 
-    def strongest(self, pairs: set[tuple[int, int]]) -> float:
-        return max((self.evidence.get(pair, 0.0) for pair in pairs), default=0.0)
+    def weigh(self, pairs: set[tuple[int, int]]) -> float:
+        return sum(weight for pair in pairs if (weight := self.evidence.get(pair, 0.0)) > LEAST_EVIDENCE)
 
     def scorer(self) -> Callable[[str], float]:
         """A function from a text to a score from 0 to 1."""
         lengths = self.lengths()
-        return lambda text: 1 / (1 + math.exp(self.threshold - self.strongest(lengths(text))))
+        return lambda text: 1 / (1 + math.exp(self.threshold - self.weigh(lengths(text))))
 
 
 def telling_words(texts: list[tuple[int, str]]) -> dict[int, list[str]]:
@@ -154,6 +157,7 @@ def train_toxicity(sample: list[tuple[int, str]]) -> ToxicityModel | None:
     frequent than in the sample. Without texts of both classes there is no model.
     """
     texts = list({(label, text[:40]): (label, text) for label, text in sample}.values())
+    random.Random(7).shuffle(texts)
     learn, calibrate = texts[::2], texts[1::2]
     if min(len({label for label, _ in half}) for half in (learn, calibrate)) < 2:
         return None
@@ -165,7 +169,7 @@ def train_toxicity(sample: list[tuple[int, str]]) -> ToxicityModel | None:
         found[label].update(pairs)
     share = lambda pair, label: (found[label][pair] + 0.5) / (sizes[label] + 1)
     model.evidence = {pair: math.log(share(pair, 1) / share(pair, 0)) for pair in found[0] | found[1]}
-    scored = [(model.strongest(pairs), label) for label, pairs in measured]
+    scored = [(model.weigh(pairs), label) for label, pairs in measured]
     steps = sorted({0.0, *(s for s, _ in scored)})
     middles = [(a + b) / 2 for a, b in zip(steps, steps[1:])]
     cost = lambda limit: sum((1 if label else FALSE_ALARM) * ((s >= limit) != label) for s, label in scored)
