@@ -50,14 +50,14 @@ def score_ranks(scored: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:
-    """Exact ROC area per model: P(score of a positive > score of a negative), ties half."""
+    """Exact ROC area per model: P(score of a positive > score of a negative), ties half; NULL if a class is absent."""
     ranks = score_ranks(scored)
     return ranks.groupBy("model").agg(
-        (
-            F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5)))
-            / (F.sum("pos").cast("double") * F.sum("neg").cast("double"))
+        F.try_divide(
+            F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5))),
+            F.sum("pos").cast("double") * F.sum("neg").cast("double"),
         ).alias("roc_auc"),
-    ).select("model", F.when(F.isnan("roc_auc"), None).otherwise(F.col("roc_auc")).alias("roc_auc"))
+    )
 
 
 def binary_metrics(scored: DataFrame) -> DataFrame:

@@ -167,13 +167,12 @@ def inject_nulls(df: DataFrame, cols: list[str] | None = None, rate: float = 0.0
 
 
 def inject_duplicates(df: DataFrame, n: int = 250, seed: int = 99) -> DataFrame:
-    """Append exact copies of n distinct rows chosen by a seeded hash, then order all rows by the seed.
+    """Append exact copies of n rows chosen by a seeded hash, then order all rows by the seed.
 
     The chosen rows are a distributed top-n (bounded by n); the final order is
     a range-partitioned sort on a seeded hash of row and copy number.
     """
     cols = df.columns
-    distinct = df.dropDuplicates()
-    picked = distinct.withColumn("_h", stable_hash(*cols, seed=seed)).orderBy("_h", *cols).limit(n).drop("_h")
-    both = distinct.withColumn("_copy", F.lit(0)).unionByName(picked.withColumn("_copy", F.lit(1)))
+    picked = df.withColumn("_h", stable_hash(*cols, seed=seed)).orderBy("_h", *cols).limit(n).drop("_h")
+    both = df.withColumn("_copy", F.lit(0)).unionByName(picked.withColumn("_copy", F.lit(1)))
     return both.orderBy(stable_hash(*cols, "_copy", seed=seed + 1), "_copy").drop("_copy")
