@@ -8,7 +8,7 @@ every partitioning, which double arithmetic does not guarantee.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from callscope.schema import SIP_DESCRIPTIONS, TIME_BUCKETS
@@ -99,6 +99,11 @@ def call_start(date_col: Column | str = "call_date", time_col: Column | str = "c
     return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
+def start_utc(date_col: str = "call_date", time_col: str = "call_time") -> Column:
+    """The call start as an instant, reading the zone-free date and time on the UTC clock."""
+    return F.to_timestamp(F.concat_ws(" ", F.col(date_col), F.col(time_col), F.lit("+00:00")), "yyyy-MM-dd HH:mm:ss xxx")
+
+
 def hour_of_time(time_col: Column | str = "call_time") -> Column:
     """Hour 0-23 of an HH:mm:ss text."""
     return F.substring(col_(time_col), 1, 2).cast("int")
@@ -165,11 +170,10 @@ def exact_mean(c: Column | str) -> Column:
 def with_total(groups, col: str, name: str = "_total"):
     """Add `name`: the sum of `col` over all rows of `groups`.
 
-    The total is a one-row global aggregate broadcast onto every row, so
-    however many groups there are, no task has to hold them all.
+    `groups` holds one row per value of a vocabulary (hours, cities, languages),
+    so one task sums them, and the rows behind them are read only once.
     """
-    total = groups.agg(F.sum(col).alias(name))
-    return groups.join(F.broadcast(total), how="cross")
+    return groups.withColumn(name, F.sum(col).over(Window.partitionBy()))
 
 
 def distinct_rows(df):

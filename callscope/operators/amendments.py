@@ -5,12 +5,12 @@ corrections, exact re-sends.  The current table holds, per call_id, the row
 with the greatest created_at.  When different rows share a call's greatest
 created_at, the call cannot be decided and goes to quarantine instead.
 
-The stored table is partitioned by a hash bucket of call_id.  A merge reads
-and rewrites only the buckets the new rows touch, so its cost follows the
-size of the change, not of the table.  Candidates always include the
-quarantined rows, which keeps a merge idempotent: merging the same rows again,
-or in another order or batching, yields the same table.  The quarantine is
-small (only tied versions) and is rewritten whole.
+The stored table is split by a hash bucket of call_id.  A merge reads only the
+buckets the new rows touch and writes their new contents, current and
+quarantined rows together, as a new version beside the old one.  One small
+file, written last, makes the new version current.  A merge that dies before
+that changes nothing, and merging the same rows again, or in another order or
+batching, yields the same table.
 """
 
 from __future__ import annotations
@@ -20,16 +20,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 
 BUCKETS = 64
 
-_TABLE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-_HELD_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-_STAGED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("tied", T.BooleanType())])
+_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("tied", T.BooleanType())])
+_BUCKETED_SCHEMA = T.StructType(_STORED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+_COMMIT_SCHEMA = "bucket int, version long, folder string"
 
 
 def bucket_of(c: str = "call_id", buckets: int = BUCKETS) -> F.Column:
@@ -46,7 +45,7 @@ def labelled_latest(rows: DataFrame) -> DataFrame:
     """
     distinct = rows.select(*RAW_COLUMNS).repartition("call_id").dropDuplicates()
     per_call = Window.partitionBy("call_id")
-    latest = distinct.withColumn("_max", F.max("created_at").over(per_call)).where(F.col("created_at") == F.col("_max"))
+    latest = distinct.withColumn("_max", F.max("created_at").over(per_call)).where(F.col("created_at").eqNullSafe(F.col("_max")))
     return latest.select(*RAW_COLUMNS, (F.count(F.lit(1)).over(per_call) > 1).alias("tied"))
 
 
@@ -54,8 +53,12 @@ def latest_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined): per call_id the single latest distinct row, or all tied latest rows."""
     labelled = labelled_latest(rows)
     kept = labelled.where(~F.col("tied")).select(*RAW_COLUMNS)
-    quarantined = labelled.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
-    return kept, quarantined
+    return kept, quarantined_rows(labelled)
+
+
+def quarantined_rows(labelled: DataFrame) -> DataFrame:
+    """The tied rows with the reason they are held back."""
+    return labelled.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
 
 
 def upsert_call_amendments(records: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -65,88 +68,84 @@ def upsert_call_amendments(records: DataFrame, amendments: DataFrame) -> DataFra
 
 
 class CallTable:
-    """A stored call table with its quarantine, merged in place bucket by bucket."""
+    """A stored call table with its quarantine, merged bucket by bucket by one writer at a time.
+
+    Choose `buckets` so that one holds a few gigabytes, and keep it for the life
+    of the table.  Replaced versions stay on disk, so a running reader can
+    finish; bucket folders that are no longer current may be deleted once no
+    reader needs them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.path = path
         self.buckets = buckets
-        self.table_path = os.path.join(path, "calls")
-        self.quarantine_path = os.path.join(path, "quarantine")
+        self.versions_path = os.path.join(path, "versions")
+        self.commits_path = os.path.join(path, "commits")
 
-    def _write(self, df: DataFrame, target: str, mode: str) -> None:
-        """Write rows into their bucket folders.
+    def create(self, records: DataFrame) -> None:
+        """Start the table from delivered records (exact copies once, ties quarantined)."""
+        self._replace(records.select(*RAW_COLUMNS))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Merge new rows; only the buckets they touch are read and written again."""
+        changes = changes.select(*RAW_COLUMNS)
+        touched = [r[0] for r in changes.select(bucket_of("call_id", self.buckets)).distinct().collect()]
+        if touched:
+            self._replace(self._stored(touched).select(*RAW_COLUMNS).unionByName(changes))
+
+    def read(self) -> DataFrame:
+        """The current calls, each at its latest version."""
+        return self._stored().where(~F.col("tied")).select(*RAW_COLUMNS)
+
+    def read_quarantine(self) -> DataFrame:
+        """Calls whose latest versions tie."""
+        return quarantined_rows(self._stored())
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Write the latest versions among `rows` as the new contents of their buckets, then commit them.
 
         Rows are rebalanced on the bucket: each task writes one bucket's rows,
-        and adaptive execution splits a large bucket over several tasks (and
-        files) instead of sending all of it to one writer.
+        and adaptive execution splits a large bucket over several tasks.
         """
+        version = max((v for v, _ in self._current().values()), default=0) + 1
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        target = os.path.join(self.versions_path, folder)
         (
-            df.withColumn("bucket", bucket_of("call_id", self.buckets))
+            labelled_latest(rows)
+            .withColumn("bucket", bucket_of("call_id", self.buckets))
             .hint("rebalance", "bucket")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .write.partitionBy("bucket")
             .parquet(target)
         )
-
-    def create(self, records: DataFrame) -> None:
-        """Start the table from delivered records (exact copies once, ties quarantined)."""
-        staging, staged = self._stage_latest(records)
-        self._write(staged.where(~F.col("tied")).select(*RAW_COLUMNS), self.table_path, "overwrite")
-        tied = staged.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
-        tied.write.mode("overwrite").parquet(self.quarantine_path)
-        self._remove(staging)
-
-    def _stage_latest(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        """Evaluate the latest versions of `rows` once: kept and tied rows are
-        written together under a fresh staging folder, split by the `tied`
-        folder, and read back from there."""
-        staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
-        labelled_latest(rows).write.partitionBy("tied").parquet(os.path.join(staging, "latest"))
-        return staging, self.spark.read.schema(_STAGED_SCHEMA).parquet(os.path.join(staging, "latest"))
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(_TABLE_SCHEMA).parquet(self.table_path).select(*RAW_COLUMNS)
-
-    def read_quarantine(self) -> DataFrame:
-        """Calls whose latest versions tie; a small table, kept unpartitioned."""
-        if not self._exists(self.quarantine_path):
-            return self.spark.createDataFrame([], _HELD_SCHEMA)
-        return self.spark.read.schema(_HELD_SCHEMA).parquet(self.quarantine_path)
+        self._commit(version, folder)
+
+    def _commit(self, version: int, folder: str) -> None:
+        """Make the buckets written to `folder` current, by one small file that appears whole or not at all."""
+        target = os.path.join(self.versions_path, folder)
+        written = self.spark.read.schema(_BUCKETED_SCHEMA).parquet(target).select("bucket").distinct()
+        commit = written.select("bucket", F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def _current(self) -> dict[int, tuple[int, str]]:
+        """The committed version of each bucket and its folder: one entry per bucket."""
+        if not self._exists(self.commits_path):
+            return {}
+        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+        latest = commits.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("latest"))
+        return {r["bucket"]: tuple(r["latest"]) for r in latest.collect()}
+
+    def _stored(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current and quarantined rows of the given buckets (default: all), from their folders alone."""
+        folders = [
+            os.path.join(self.versions_path, folder, f"bucket={bucket}")
+            for bucket, (_, folder) in sorted(self._current().items())
+            if buckets is None or bucket in buckets
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], _STORED_SCHEMA)
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(*folders)
 
     def _exists(self, p: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(p)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-    def merge(self, changes: DataFrame) -> None:
-        """Merge new rows; only the touched buckets are read and rewritten."""
-        changes = changes.select(*RAW_COLUMNS).withColumn("bucket", bucket_of("call_id", self.buckets))
-        touched = changes.select("bucket").distinct()
-        current = self.read().withColumn("bucket", bucket_of("call_id", self.buckets)).join(F.broadcast(touched), "bucket", "left_semi")
-        held_all = self.read_quarantine().withColumn("bucket", bucket_of("call_id", self.buckets))
-        held = held_all.join(F.broadcast(touched), "bucket", "left_semi")
-        held_elsewhere = held_all.join(F.broadcast(touched), "bucket", "left_anti").select(*_HELD_SCHEMA.fieldNames())
-        candidates = current.select(*RAW_COLUMNS).unionByName(held.select(*RAW_COLUMNS)).unionByName(changes.select(*RAW_COLUMNS))
-        staging, staged = self._stage_latest(candidates)
-        self._replace_buckets(staged.where(~F.col("tied")).select(*RAW_COLUMNS), self.table_path, touched, RAW_SCHEMA)
-        quarantined = staged.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
-        held_elsewhere.unionByName(quarantined).write.mode("overwrite").parquet(os.path.join(staging, "quarantined"))
-        self.spark.read.parquet(os.path.join(staging, "quarantined")).write.mode("overwrite").parquet(self.quarantine_path)
-        self._remove(staging)
-
-    def _replace_buckets(self, rows: DataFrame, target: str, touched: DataFrame, schema: T.StructType) -> None:
-        """Overwrite the touched buckets with `rows`; a touched bucket left with no rows is overwritten empty."""
-        present = rows.withColumn("bucket", bucket_of("call_id", self.buckets)).select("bucket").distinct()
-        emptied = [r["bucket"] for r in touched.join(present, "bucket", "left_anti").collect()]
-        if rows.limit(1).count():
-            self._write(rows.select(*schema.fieldNames()), target, "overwrite")
-        for b in emptied:
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(target, f"bucket={b}"))
-
-    def _remove(self, p: str) -> None:
-        """Delete a staging folder this object made during the current merge."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -53,6 +53,9 @@ class ForestSettings:
     features_per_split: str = "3"
     max_bins: int = 128
     seed: int = 42
+    # Megabytes of split statistics per pass over the data: more grows more nodes
+    # a pass.  It also steers the order of the draws, so it must not follow the machine.
+    memory_mb: int = 512
 
 
 def model_table(clean: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -187,21 +190,11 @@ def worker_heap_mb(spark: SparkSession) -> int:
     return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1024 * 1024)
 
 
-def tree_memory_mb(spark: SparkSession) -> int:
-    """Memory for split statistics per pass: an eighth of a task JVM's heap, 256 MB to 1 GB.
-
-    More memory lets each pass over the data grow more tree nodes, so a deep
-    forest needs fewer passes.
-    """
-    return max(256, min(1024, worker_heap_mb(spark) // 8))
-
-
 def fit_forest(train: DataFrame, encoder, features: list[str] | None = None, settings: ForestSettings | None = None) -> PipelineModel:
     """Class-balanced random forest on unscaled coded features."""
     features = features or FEATURES
     s = settings or ForestSettings()
     weighted, _ = with_class_weights(train)
-    spark = train.sparkSession
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
@@ -212,7 +205,7 @@ def fit_forest(train: DataFrame, encoder, features: list[str] | None = None, set
         featureSubsetStrategy=s.features_per_split,
         maxBins=s.max_bins,
         seed=s.seed,
-        maxMemoryInMB=tree_memory_mb(spark),
+        maxMemoryInMB=s.memory_mb,
         cacheNodeIds=True,
         checkpointInterval=10,
     )

@@ -323,10 +323,15 @@ def sip_code_report(calls: DataFrame) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Rows per group of `keys` and each group's percentage of all rows (half up, 2 decimals)."""
+    """Rows per group of `keys` and each group's percentage of all rows (half up, 2 decimals).
+
+    Any keys may be given, so there may be very many groups: the total is a
+    count of its own instead of a sum over all groups in one task.
+    """
     keys = keys or ["call_status"]
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
-    return with_total(g, "calls").select(*keys, "calls", pct_half_up(F.col("calls"), _total()).alias("pct")).orderBy(
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return g.join(F.broadcast(total), how="cross").select(*keys, "calls", pct_half_up(F.col("calls"), _total()).alias("pct")).orderBy(
         F.col("calls").desc(), *[F.col(k).asc_nulls_first() for k in keys]
     )
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,41 +41,23 @@ def approx_unique_callers_by_month(calls: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-# Counters kept per task by the frequent-items summary: the count error is at
-# most (rows seen) / (COUNTERS + 1), under 0.05% of all rows.
-COUNTERS = 2_000
-
-
-def _frequent_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's customer_ids, plus the task's row count."""
-    counts = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counts = counts.add(batch["customer_id"].value_counts(dropna=False), fill_value=0)
-        if len(counts) > COUNTERS:
-            cut = counts.nlargest(COUNTERS + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    out = pd.DataFrame({"customer_id": counts.index.astype(object), "n": counts.values.astype("int64"), "is_total": False})
-    total = pd.DataFrame({"customer_id": [None], "n": [rows], "is_total": [True]})
-    yield pd.concat([out, total], ignore_index=True).astype({"n": "int64", "is_total": "bool"})
+# Items the frequent-items sketch tracks: its count error stays under 0.05% of all rows.
+TRACKED = 10_000
 
 
 def approx_top_callers(calls: DataFrame, share: float = 0.0075) -> DataFrame:
     """Customers with about `share` of all rows or more, with approximate counts, in one pass.
 
-    Each task summarises its rows in a fixed number of counters; the small
-    summaries are merged by a grouped sum.  Merged counts undercount by at
-    most 0.05% of all rows, so with the default cut every customer with 1% of
-    rows is kept and none under 0.5%.
+    Counts come from a frequent-items sketch of fixed size.  With the default
+    cut every customer with 1% of rows is kept and none under 0.5%.
     """
-    summary = calls.select("customer_id").mapInPandas(_frequent_items, "customer_id string, n long, is_total boolean")
-    merged = summary.groupBy("is_total", "customer_id").agg(F.sum("n").alias("approx_calls"))
-    total = merged.where(F.col("is_total")).select(F.col("approx_calls").alias("_all"))
+    most = math.ceil(1 / share)  # no more customers than this can hold such a share
+    sketch = calls.agg(
+        F.expr(f"approx_top_k(customer_id, {most}, {TRACKED})").alias("top"), F.count(F.lit(1)).alias("_all")
+    )
     return (
-        merged.where(~F.col("is_total"))
-        .join(F.broadcast(total), F.col("approx_calls") >= F.col("_all") * F.lit(share))
+        sketch.select("_all", F.inline("top").alias("customer_id", "approx_calls"))
+        .where(F.col("approx_calls") >= F.col("_all") * F.lit(share))
         .select("customer_id", F.col("approx_calls").cast("long").alias("approx_calls"))
         .orderBy(F.col("approx_calls").desc(), "customer_id")
     )

@@ -46,13 +46,24 @@ from callscope.sources.tables import (
     table_path,
 )
 
-_DISTINCT: dict[tuple[int, str], str] = {}
-_CLEAN_BUILDS: dict[tuple[int, str], str] = {}
+_DISTINCT: dict[tuple[int, str, str], str] = {}
+_CLEAN_BUILDS: dict[tuple[int, str, str], str] = {}
 _LOCK = threading.RLock()
 
 
-def _key(spark: SparkSession, folder: str) -> tuple[int, str]:
-    return id(spark._jsparkSession), os.path.abspath(folder)
+def _key(spark: SparkSession, folder: str) -> tuple[int, str, str]:
+    """Names a stored result by its session, its folder and the state of the call log's files.
+
+    A log that was replaced or appended to has other file names, sizes or
+    times, so results stored for its earlier state are not used again.  Only
+    the file listing is read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, "call_records"))
+    state = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("string"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")),
+    ).first()
+    return id(spark._jsparkSession), os.path.abspath(folder), repr(tuple(state))
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +87,8 @@ def calls(spark: SparkSession, folder: str) -> DataFrame:
     return typed_report_rows(distinct_records(spark, folder))
 
 
-def clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned table for `folder`, built and stored once per session."""
+def clean_build_path(spark: SparkSession, folder: str) -> str:
+    """Folder of the stored clean build for `folder`, built on first use."""
     key = _key(spark, folder)
     with _LOCK:
         path = _CLEAN_BUILDS.get(key)
@@ -85,13 +96,12 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
             path = new_run_dir(spark, "clean")
             build_clean_table(spark, read_call_records(spark, folder), path, distinct=distinct_records(spark, folder))
             _CLEAN_BUILDS[key] = path
-    return read_clean_table(spark, path)
+    return path
 
 
-def clean_build_path(spark: SparkSession, folder: str) -> str:
-    """Folder of the stored clean build for `folder` (built on first use)."""
-    clean(spark, folder)
-    return _CLEAN_BUILDS[_key(spark, folder)]
+def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table for `folder`, built and stored once per state of the log."""
+    return read_clean_table(spark, clean_build_path(spark, folder))
 
 
 def last_call_date(spark: SparkSession, folder: str):
@@ -393,7 +403,7 @@ def compare_models(spark, folder):
 
 
 # Call-success modelling: one stored training run per folder and session.
-_RUNS: dict[tuple[int, str], training.TrainingRun] = {}
+_RUNS: dict[tuple[int, str, str], training.TrainingRun] = {}
 
 
 def training_run(spark: SparkSession, folder: str):
@@ -505,9 +515,10 @@ def approx_top_callers(spark, folder):
 
 # Test-input preparation.
 def synthetic_calls(spark, folder):
-    """As many stand-in calls as the folder's call log holds, over its city list."""
-    n = read_call_records(spark, folder).count()
-    return synthetic.synthetic_calls(spark, read_city_states(spark, folder), n=n, customers=max(1, n // 4))
+    """As many stand-in calls as the folder's call log holds, following its shares."""
+    log = read_call_records(spark, folder)
+    n = log.count()
+    return synthetic.synthetic_calls(spark, log, read_city_states(spark, folder), n=n, customers=max(1, n // 4))
 
 
 def inject_nulls(spark, folder):

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -10,6 +11,7 @@ from callscope.functions.ranking import rank_by_hash, running_sums
 from callscope.functions.skew import attach_key_counts
 from callscope.operators import amendments, locations, quality, reports, sketches
 from callscope.operators.reports_sql import VALIDATE_CALLS_SQL
+from callscope.plans import queries
 from callscope.schema import RAW_SCHEMA
 from callscope.sources.tables import read_call_amendments, read_call_records
 
@@ -141,3 +143,38 @@ def test_running_sums_match_window(spark):
     w = Window.partitionBy("model").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("model", "score", "pos", "neg", F.sum("pos").over(w).alias("cum_pos"), F.sum("neg").over(w).alias("cum_neg"))
     assert_rows_equal(got.orderBy("score").collect(), want.orderBy("score").collect())
+
+
+def test_merge_that_dies_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    table = amendments.CallTable(spark, str(tmp_path / "c"), buckets=4)
+    table.create(spark.createDataFrame(_raw([("A", "x", 1), ("B", "p", 1)]), RAW_SCHEMA))
+    change = spark.createDataFrame(_raw([("A", "y", 2), ("A", "z", 2)]), RAW_SCHEMA)
+
+    def die(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_commit", die)
+        table.merge(change)
+    assert table.read().count() == 2 and table.read_quarantine().count() == 0
+    for _ in range(2):
+        table.merge(change)
+        assert [r["call_id"] for r in table.read().collect()] == ["B"]
+        assert sorted(r["city"] for r in table.read_quarantine().collect()) == ["y", "z"]
+
+
+def test_merge_reads_only_touched_buckets(spark, tmp_path):
+    table = amendments.CallTable(spark, str(tmp_path / "p"), buckets=16)
+    table.create(spark.createDataFrame(_raw([(f"C{i}", "x", 1) for i in range(200)]), RAW_SCHEMA))
+    assert len(table._stored([3]).inputFiles()) < len(table._stored().inputFiles())
+    table.merge(spark.createDataFrame(_raw([("C1", "y", 2)]), RAW_SCHEMA))
+    assert len({v for v, _ in table._current().values()}) == 2 and table.read().count() == 200
+
+
+def test_changed_log_changes_the_answer(spark, data_dir, tmp_path):
+    log = read_call_records(spark, os.path.join(data_dir, "sf0.001"))
+    target = str(tmp_path / "call_records.parquet")
+    log.limit(100).write.parquet(target)
+    first = queries.distinct_records(spark, str(tmp_path)).count()
+    log.write.mode("append").parquet(target)
+    assert first <= 100 and queries.distinct_records(spark, str(tmp_path)).count() == log.dropDuplicates().count()
