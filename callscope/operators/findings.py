@@ -163,8 +163,11 @@ def findings_report(df: DataFrame, path: str | None = None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     out = out.orderBy("number")
-    if path:
-        out.select(F.format_string("%d. %s", F.col("number"), F.col("text")).alias("value")).coalesce(1).write.mode(
-            "overwrite"
-        ).text(path)
-    return out
+    if not path:
+        return out
+    line = F.format_string("%d. %s", F.col("number"), F.col("text")).alias("value")
+    out.select(line).coalesce(1).write.mode("overwrite").text(path)
+    # What was written is returned, so the findings are computed once.
+    stored = df.sparkSession.read.text(path)
+    part = lambda group: F.regexp_extract("value", r"^(\d+)\. (.*)$", group)
+    return stored.select(part(1).cast("int").alias("number"), part(2).alias("text")).orderBy("number")
