@@ -25,14 +25,18 @@ SAMPLE_PER_CLASS = 2000
 DICTIONARY_SHARE = 600
 #: Bytes of a language's dictionary, and of the pieces in which texts are compressed.
 LANGUAGE_BYTES, LANGUAGE_WINDOW = 1 << 16, 1 << 14
-#: Most words in a toxicity dictionary, and the share of its class's texts that must hold each.
-TELLING_WORDS, TELLING_SHARE = 400, 0.02
+#: Lengths of the word beginnings that can tell toxic texts, with the space before; whole words count at any length from the first.
+BEGINNINGS = range(5, 10)
+#: Fewest toxic texts that a telling beginning stands in, and how surely (by a G-test) it isn't there by chance.
+TELLING_TEXTS, TELLING = 3, 12.0
+#: Words of the sampled texts kept for each telling beginning, bytes of them all, and bytes of ordinary text in both dictionaries.
+EXAMPLES, TOXIC_BYTES, ORDINARY_BYTES = 8, 1 << 16, 1 << 11
 #: Times that a window is written out, so that a match with a dictionary shows in so short a text.
 WRITTEN = 4
 #: Misses that one ordinary text taken for toxic outweighs.
 FALSE_ALARM = 6
-#: Weaker evidence than this (odds of two to one) doesn't count.
-LEAST_EVIDENCE = 0.7
+#: Weaker evidence than this (odds of twelve to one) doesn't count, or else that of many words would add up in long texts.
+LEAST_EVIDENCE = 2.5
 #: Windows whose outcome each Python worker remembers.
 KNOWN_WINDOWS = 1_000_000
 
@@ -100,55 +104,92 @@ def detect_language(text: Column | str, dictionaries: dict[str, bytes], least_ma
 
 
 class ToxicityModel:
-    """Two dictionaries, and how much each pair of compressed lengths speaks for toxicity.
+    """Two dictionaries, and how much each combination of lengths speaks for toxicity.
 
-    A window is one word. Its evidence is the log-odds of its two lengths (with
-    the ordinary and with the toxic dictionary). A text counts as toxic when the
-    evidence of its windows, each pair taken once, adds up to the threshold.
+    Both dictionaries end with the same ordinary text; one has toxic text before
+    it, so that only what is toxic makes the lengths differ. A window is one
+    word, because in longer ones the neighbours hide the difference. Its evidence
+    is the log-odds of its own and its two compressed lengths. A text counts as toxic when the evidence
+    of its distinct words adds up to the threshold.
     """
 
-    def __init__(self, telling: dict[int, list[str]]) -> None:
-        self.dictionaries = {label: " ".join(["", *telling[label], ""]).encode() for label in (0, 1)}
-        self.evidence: dict[tuple[int, int], float] = {}
+    def __init__(self, ordinary: bytes, toxic: bytes) -> None:
+        self.dictionaries = b" " * len(toxic) + ordinary, toxic + ordinary
+        self.evidence: dict[tuple[int, int, int], float] = {}
         self.threshold = 0.0
 
-    def lengths(self) -> Callable[[str], set[tuple[int, int]]]:
-        """A function from a text to the pairs of compressed lengths of its windows."""
-        ordinary, toxic = (compressor(self.dictionaries[label], 8, 64).compress for label in (0, 1))
-        known: dict[str, tuple[int, int]] = {}
+    def lengths(self) -> Callable[[str], tuple[int, int, int]]:
+        """A function from a word to its length and its two compressed lengths."""
+        ordinary, toxic = (compressor(d, 8, 64).compress for d in self.dictionaries)
 
-        def measure(word: str) -> tuple[int, int]:
+        def measure(word: str) -> tuple[int, int, int]:
             window = f" {word}".encode() * WRITTEN
-            pair = len(ordinary(window)), len(toxic(window))
-            if len(known) < KNOWN_WINDOWS:
-                known[word] = pair
-            return pair
+            return len(word), len(ordinary(window)), len(toxic(window))
+
+        return measure
+
+    def weigher(self) -> Callable[[str], float]:
+        """A function from a text to its evidence."""
+        lengths = self.lengths()
+        known: dict[str, float] = {}
 
-        return lambda text: {known.get(w) or measure(w) for w in set(_WORDS.findall(text.lower()))}
+        def weigh(word: str) -> float:
+            weight = self.evidence.get(lengths(word), 0.0)
+            weight = weight if weight > LEAST_EVIDENCE else 0.0
+            if len(known) < KNOWN_WINDOWS:
+                known[word] = weight
+            return weight
 
-    def weigh(self, pairs: set[tuple[int, int]]) -> float:
-        return sum(weight for pair in pairs if (weight := self.evidence.get(pair, 0.0)) > LEAST_EVIDENCE)
+        return lambda text: math.fsum(known[w] if w in known else weigh(w) for w in set(_WORDS.findall(text.lower())))
 
     def scorer(self) -> Callable[[str], float]:
         """A function from a text to a score from 0 to 1."""
-        lengths = self.lengths()
-        return lambda text: 1 / (1 + math.exp(self.threshold - self.weigh(lengths(text))))
+        weigh = self.weigher()
+        return lambda text: 1 / (1 + math.exp(min(self.threshold - weigh(text), 700.0)))
 
 
-def telling_words(texts: list[tuple[int, str]]) -> dict[int, list[str]]:
-    """For each class the words that tell it from the other, the strongest last."""
+def beginnings(word: str) -> set[str]:
+    """A word and its beginnings, each with the space before, that are long enough to tell something."""
+    spaced = f" {word} "
+    return {spaced[:n] for n in (*BEGINNINGS, len(spaced)) if BEGINNINGS[0] <= n <= len(spaced)}
+
+
+def telling_beginnings(texts: list[tuple[int, set[str]]]) -> dict[str, float]:
+    """Beginnings that stand in toxic texts far more often than in ordinary ones, with their G-test.
+
+    texts holds (1 or 0, distinct words). What counts is the number of texts, not
+    their share, so that a language with few toxic texts has its place too.
+    """
     found, sizes = {0: Counter(), 1: Counter()}, Counter(label for label, _ in texts)
-    for label, text in texts:
-        found[label].update(set(_WORDS.findall(text.lower())))
+    for label, words in texts:
+        found[label].update(set().union(*map(beginnings, words)))
     telling = {}
-    for label in (0, 1):
-        share = lambda word, of: (found[of][word] + 0.5) / (sizes[of] + 1)
-        often = [w for w, n in found[label].items() if n >= max(2, TELLING_SHARE * sizes[label])]
-        weight = {w: found[label][w] * math.log(share(w, label) / share(w, 1 - label)) for w in often if share(w, label) > 8 * share(w, 1 - label)}
-        telling[label] = sorted(weight, key=lambda w: (weight[w], w))[-TELLING_WORDS:]
+    for start, n in found[1].items():
+        other = found[0][start]
+        if n >= TELLING_TEXTS and (n + 0.5) / (sizes[1] + 1) > 8 * (other + 0.5) / (sizes[0] + 1):
+            expected = (n + other) * sizes[1] / len(texts)
+            test = 2 * (n * math.log(n / expected) + (other * math.log(other / (n + other - expected)) if other else 0.0))
+            if test > TELLING:
+                telling[start] = test
     return telling
 
 
+def toxicity_dictionaries(texts: list[tuple[int, str]]) -> tuple[bytes, bytes]:
+    """Ordinary text with a share of every ordinary sample, and the words of toxic samples that begin tellingly, the surest last."""
+    split = [(label, _WORDS.findall(text.lower())) for label, text in texts]
+    telling = telling_beginnings([(label, set(words)) for label, words in split])
+    used, examples = Counter(), []
+    for word in (w for label, words in split if label for w in words):
+        held = [start for start in beginnings(word) if start in telling]
+        if any(used[start] < EXAMPLES for start in held):
+            used.update(held)
+            examples.append((max(telling[start] for start in held), word))
+    ordinary = [words for label, words in split if not label]
+    share = ORDINARY_BYTES // len(ordinary) + 1
+    common = " ".join(" ".join(words[:share])[:share] for words in ordinary)
+    return f" {common}".encode()[:ORDINARY_BYTES], " ".join(word for _, word in sorted(examples)).encode()[-TOXIC_BYTES:]
+
+
 def train_toxicity(sample: list[tuple[int, str]]) -> ToxicityModel | None:
     """Learn from (1 or 0, text) pairs: dictionaries from one half, evidence and threshold from the other.
 
@@ -161,15 +202,15 @@ def train_toxicity(sample: list[tuple[int, str]]) -> ToxicityModel | None:
     learn, calibrate = texts[::2], texts[1::2]
     if min(len({label for label, _ in half}) for half in (learn, calibrate)) < 2:
         return None
-    model = ToxicityModel(telling_words(learn))
-    lengths = model.lengths()
-    measured = [(label, lengths(text)) for label, text in calibrate]
-    sizes, found = Counter(label for label, _ in measured), {0: Counter(), 1: Counter()}
-    for label, pairs in measured:
-        found[label].update(pairs)
-    share = lambda pair, label: (found[label][pair] + 0.5) / (sizes[label] + 1)
-    model.evidence = {pair: math.log(share(pair, 1) / share(pair, 0)) for pair in found[0] | found[1]}
-    scored = [(model.weigh(pairs), label) for label, pairs in measured]
+    model = ToxicityModel(*toxicity_dictionaries(learn))
+    lengths, found = model.lengths(), {0: Counter(), 1: Counter()}
+    for label, text in calibrate:
+        found[label].update(map(lengths, set(_WORDS.findall(text.lower()))))
+    sizes = {label: found[label].total() for label in found}
+    share = lambda x, label: (found[label][x] + 0.5) / (sizes[label] + 1)
+    model.evidence = {x: math.log(share(x, 1) / share(x, 0)) for x in found[0] | found[1]}
+    weigh = model.weigher()
+    scored = [(weigh(text), label) for label, text in calibrate]
     steps = sorted({0.0, *(s for s, _ in scored)})
     middles = [(a + b) / 2 for a, b in zip(steps, steps[1:])]
     cost = lambda limit: sum((1 if label else FALSE_ALARM) * ((s >= limit) != label) for s, label in scored)
