@@ -37,7 +37,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Remove passages of 13 words and more that an earlier document holds; other texts stay as they are."""
     source = docs.withColumn("_whole", F.col("text"))
     cleaned = remove_repeated_passages(source)
-    return cleaned.withColumn("text", F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_whole"))).select(*docs.columns)
+    cleaned = cleaned.withColumn("text", F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_whole"))).select(*docs.columns)
+    return cleaned.unionByName(docs.where("doc_id IS NULL"))  # these have no place in the order of documents
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

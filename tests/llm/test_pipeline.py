@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -24,3 +26,14 @@ def test_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_documents_without_a_doc_id_stay(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    text = "a short note that nobody has numbered"
+    docs = docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit(text)}))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, folder), "stage")
+        assert [r["text"] for r in docs.where("doc_id IS NULL").collect()] == [text], name
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).where("doc_id IS NULL").count() == 1
