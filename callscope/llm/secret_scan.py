@@ -17,28 +17,38 @@ from pyspark.sql import functions as F
 
 from callscope.session import stored
 
+#: Words that announce a credential, and what stands between such a name and its value.
+NAMES = r"(?i:password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
+ASSIGNED = r"[\"']?\s{0,3}[=:]{1,2}>?\s{0,3}[\"']?"
 #: Runs of 16 key characters or more, at least one of them a digit.
 CANDIDATE = r"(?<![\w+/@.\-])(?=[A-Za-z+/_@.\-]*[0-9])[A-Za-z0-9+/_@.\-]{16,}"
 #: Characters before a candidate that count as its neighbourhood.
 CONTEXT = 32
-#: Words that announce a credential.
-CREDENTIAL_WORDS = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
+#: A neighbourhood that ends where the value of a credential begins.
+NAMED = rf"{NAMES}{ASSIGNED}$|://[^\s/:@]*:$"
+#: Credentials that are masked wherever they stand in their text; shorter ones and plain words only where they are found.
+UNMISTAKABLE = r"(?s)^(?=.*[^A-Za-z]).{8,}$"
 #: Prefixes of keys that well-known services hand out, and values that stand for a key in examples.
 SERVICE_KEY = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_\-]{12,}$"
-PLACEHOLDER = r"(?i)(example|placeholder|changeme|your.?(key|token|secret)|x{6,}|0{8,}|1234567890)"
+PLACEHOLDER = r"(?i)(example|placeholder|changeme|your.?(key|token|secret)|x{6,}|0{8,}|1234567890|^(null|none|true|false|\*+)$|^[$<{])"
 #: Mail addresses, plain numbers, host names and paths.
-ADDRESS = r"@|^[0-9.\-]+$|^[\w\-]+(\.[\w\-]+)+$|^[\w.\-]*(/[\w.\-]+){2,}$"
+ADDRESS = r"^[\w.+\-]+@[\w.\-]+$|^[0-9.\-]+$|^[\w\-]+(\.[\w\-]+)+$|^[\w.\-]*(/[\w.\-]+){2,}$"
 #: Labelled findings that the forest is trained on, and texts that common words are taken from.
 TRAINING_FINDINGS, DICTIONARY_TEXTS, DICTIONARY_WORDS = 20_000, 2_000, 300
-FEATURES = ["length", "digits", "changes", "distinct", "covered", "address", "announced", "assigned"]
+FEATURES = ["length", "digits", "changes", "distinct", "covered", "address", "announced", "assigned", "named"]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """doc_id, finding (each distinct one of a text once), place (from 0) and before, the text that leads to it."""
-    found = docs.select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("finding"))
-    place = F.expr("instr(text, finding)")
-    before = F.substring("text", F.greatest(place - CONTEXT, F.lit(1)), F.least(place - 1, F.lit(CONTEXT)))
-    return found.select("doc_id", "finding", (place - 1).alias("place"), before.alias("before"))
+    """A row for each place (from 0) of a candidate: the columns of docs but text, finding, place and before, the text that leads to it."""
+    found = docs.withColumns({"_found": F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), "_between": F.split("text", CANDIDATE, -1)})
+    places = F.expr("""aggregate(
+        zip_with(slice(_between, 1, size(_found)), _found, (gap, finding) -> struct(length(gap) AS gap, finding)),
+        struct(0 AS at, CAST(array() AS array<struct<place: int, finding: string>>) AS places),
+        (s, x) -> struct(s.at + x.gap + length(x.finding) AS at, array_append(s.places, struct(s.at + x.gap AS place, x.finding AS finding)) AS places),
+        s -> s.places)""")
+    before = f"substring(text, greatest(x.place - {CONTEXT - 1}, 1), least(x.place, {CONTEXT}))"
+    rows = found.withColumn("_places", places).withColumn("_rows", F.expr(f"transform(_places, x -> struct(x.finding, x.place, {before} AS before))"))
+    return rows.select(*(c for c in docs.columns if c != "text"), F.inline("_rows"))
 
 
 def common_words(docs: DataFrame) -> list[str]:
@@ -59,16 +69,17 @@ def with_features(findings: DataFrame, words: list[str]) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split("finding", ""))) / length,
         "covered": 1 - without("|".join(words)) / length if words else F.lit(0.0),
         "address": finding.rlike(ADDRESS).cast("double"),
-        "announced": F.col("before").rlike(CREDENTIAL_WORDS).cast("double"),
+        "announced": F.col("before").rlike(NAMES).cast("double"),
         "assigned": F.col("before").rlike("[=:]\\s*[\"']?$").cast("double"),
+        "named": F.col("before").rlike(NAMED).cast("double"),
     })
 
 
 def evident_label() -> Column:
     """1 or 0 where a finding's form settles whether it is a credential; else null."""
-    dull = F.col("finding").rlike(ADDRESS) | F.col("finding").rlike(PLACEHOLDER)
-    announced = F.col("before").rlike(CREDENTIAL_WORDS + "[\"']?\\s*[=:]\\s*[\"']?$")
-    return F.when(dull, 0).when(F.col("finding").rlike(SERVICE_KEY) | announced, 1)
+    return (F.when(F.col("finding").rlike(PLACEHOLDER), 0)
+            .when(F.col("finding").rlike(SERVICE_KEY) | F.col("before").rlike(NAMED), 1)
+            .when(F.col("finding").rlike(ADDRESS), 0))
 
 
 def train_forest(findings: DataFrame) -> PipelineModel | None:
@@ -82,7 +93,7 @@ def train_forest(findings: DataFrame) -> PipelineModel | None:
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """Credentials in whole texts: doc_id, place, finding and score (0.5 to 1).
+    """Credentials in whole texts, a row for each place: doc_id, place, finding and score (0.5 to 1).
 
     labelled holds reviewed findings (doc_id, finding, before, label) to train
     on. Without it the findings whose form settles the matter train the forest:
@@ -90,18 +101,32 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     against numbers, addresses, paths and placeholders. Where training lacks one of both
     classes, that rule decides alone. A null or empty text has no findings.
     """
+    return judge_findings(docs.select("doc_id", "text"), labelled).select("doc_id", "place", "finding", "score")
+
+
+def judge_findings(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """The credentials of scan_secrets, with all columns of docs but text."""
     words = common_words(docs)
     findings = with_features(find_candidates(docs), words).withColumn("label", evident_label())
     model = train_forest(findings if labelled is None else with_features(labelled, words))
     if model is None:
-        return findings.where("label = 1").select("doc_id", "place", "finding", F.lit(1.0).alias("score"))
+        return findings.where("label = 1").withColumn("score", F.lit(1.0))
     judged = model.transform(findings.drop("label")).withColumn("score", vector_to_array("probability")[1])
-    return judged.where("score >= 0.5").select("doc_id", "place", "finding", "score")
+    return judged.where("score >= 0.5")
 
 
 def remove_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """The documents with every credential found replaced by a mask; all else stays as it is."""
-    found = scan_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(-F.length("finding"), "finding"))).alias("_found"))
-    cleaned = F.expr(f"aggregate(_found, text, (t, f) -> replace(t, f.finding, '{mask}'))")
-    joined = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(cleaned))
+    """The documents with every credential found replaced by a mask; all else stays as it is.
+
+    A credential that is found at one place is masked at all places of its text,
+    unless it is so short or plain that the others may be ordinary words. Rows
+    are told apart by doc_id and text, so those without a doc_id are masked too.
+    """
+    keyed = docs.withColumn("_key", F.sha2(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"), 256))
+    found = judge_findings(keyed.select("doc_id", "_key", "text")).groupBy("_key").agg(
+        F.sort_array(F.collect_set(F.struct("place", "finding")), asc=False).alias("_found"))
+    there = f"aggregate(_found, text, (t, f) -> overlay(t PLACING '{mask}' FROM f.place + 1 FOR length(f.finding)))"
+    others = f"array_sort(array_distinct(transform(filter(_found, f -> f.finding RLIKE r'{UNMISTAKABLE}'), f -> struct(-length(f.finding) AS size, f.finding))))"
+    cleaned = F.expr(f"aggregate({others}, {there}, (t, f) -> replace(t, f.finding, '{mask}'))")
+    joined = keyed.join(found, "_key", "left").withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(cleaned))
     return joined.select(*docs.columns)
