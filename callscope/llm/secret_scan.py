@@ -1,7 +1,8 @@
 """Find credentials in texts: patterns propose findings, a random forest drops the false ones.
 
 Everything runs as DataFrame expressions and Spark ML. Candidates are long runs
-of key-like characters with a digit. The forest judges each by its length, its
+of key-like characters with a digit, whatever is assigned to a credential's name,
+and passwords in addresses. The forest judges each by its length, its
 changes between letters, digits and cases, how much of it consists of common
 words, whether it looks like a path or an address, and the words before it.
 """
@@ -21,7 +22,13 @@ from callscope.session import stored
 NAMES = r"(?i:password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
 ASSIGNED = r"[\"']?\s{0,3}[=:]{1,2}>?\s{0,3}[\"']?"
 #: Runs of 16 key characters or more, at least one of them a digit.
-CANDIDATE = r"(?<![\w+/@.\-])(?=[A-Za-z+/_@.\-]*[0-9])[A-Za-z0-9+/_@.\-]{16,}"
+KEY = r"(?<![\w+/@.\-])(?=[A-Za-z+/_@.\-]*[0-9])[A-Za-z0-9+/_@.\-]{16,}"
+#: Whatever is assigned to a credential's name: up to the closing quote, or else up to a space.
+#: The short looks back come first, because the one for a name is slow.
+VALUE = rf"(?<=[=:>\s\"'])(?<=[=:]>?\s{{0,3}}[\"']?)(?<={NAMES}{ASSIGNED})(?![\"'\s=:>])(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|\S*[^\s\"'.,;:)\]}}>])"
+#: The password in an address such as scheme://user:password@host.
+ADDRESS_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]+(?=@)"
+CANDIDATE = f"{VALUE}|{ADDRESS_PASSWORD}|{KEY}"
 #: Characters before a candidate that count as its neighbourhood.
 CONTEXT = 32
 #: A neighbourhood that ends where the value of a credential begins.
