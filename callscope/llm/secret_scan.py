@@ -40,8 +40,8 @@ SERVICE_KEY = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk_live_|AI
 PLACEHOLDER = r"(?i)(example|placeholder|changeme|your.?(key|token|secret)|x{6,}|0{8,}|1234567890|^(null|none|true|false|\*+)$|^[$<{])"
 #: Mail addresses, plain numbers, host names and paths.
 ADDRESS = r"^[\w.+\-]+@[\w.\-]+$|^[0-9.\-]+$|^[\w\-]+(\.[\w\-]+)+$|^[\w.\-]*(/[\w.\-]+){2,}$"
-#: Labelled findings that the forest is trained on, and texts that common words are taken from.
-TRAINING_FINDINGS, DICTIONARY_TEXTS, DICTIONARY_WORDS = 20_000, 2_000, 300
+#: Labelled findings that the forest is trained on, and how many words count as common.
+TRAINING_FINDINGS, DICTIONARY_WORDS = 20_000, 300
 FEATURES = ["length", "digits", "changes", "distinct", "covered", "address", "announced", "assigned", "named"]
 
 
@@ -59,9 +59,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The commonest words of four letters and more in a bounded sample of texts."""
-    sample = docs.select("text").where("text IS NOT NULL").limit(DICTIONARY_TEXTS)
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,}\b"), F.lit(0))).alias("word"))
+    """The commonest words of four letters and more in all texts."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,}\b"), F.lit(0))).alias("word"))
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
 
