@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import bpe, compression, packing, substrings, suffixes
+from callscope.llm import bpe, compression, packing, pieces, substrings, suffixes
+from callscope.llm.collocations import phrase_collocations
 from callscope.llm.corpus import read_table, tokenizer_path
 from callscope.llm.near_copies import near_copy_groups
 from callscope.llm.secret_scan import scan_secrets
@@ -76,3 +77,15 @@ def close_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every credential found in the documents, with its place and the forest's score."""
     return scan_secrets(read_table(spark, folder, "documents"))
+
+
+def phrase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most from chance, of those found 100 times or more."""
+    return phrase_collocations(read_table(spark, folder, "documents"))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document with a SentencePiece model; return token counts and digests."""
+    model = pieces.read_pieces(tokenizer_path("piece_bpe_32k.model"))
+    digests = read_table(spark, folder, "documents").select("doc_id", pieces.piece_digests("text", model).alias("d"))
+    return digests.select("doc_id", "d.*")
