@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,23 +57,21 @@ class Shard:
         solid = kinds == _WORD
         starts = np.flatnonzero(solid & np.r_[True, ~solid[:-1] | edge[1:-1]][: len(data)])
         ends = np.flatnonzero(solid & np.r_[~solid[1:] | edge[1:-1], True][: len(data)]) + 1
-        text = np.searchsorted(offsets, starts, side="right") - 1
-        self.piece = np.searchsorted(np.flatnonzero(kinds == _STOP), starts) + text
+        text = (np.searchsorted(offsets, starts, side="right") - 1).astype(np.int32)
+        self.piece = np.searchsorted(np.flatnonzero(kinds == _STOP), starts).astype(np.int32) + text
         bounds = np.r_[0, np.cumsum(ends - starts)].astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[solid])).dictionary_encode()
         self.word, self.vocabulary = words.indices.to_numpy(), words.dictionary
+        self._codes = np.array([xxhash.xxh64_intdigest(w) for w in self.vocabulary.to_pylist()], dtype=np.uint64)
         named = languages.dictionary_encode()
         self.languages = named.dictionary.to_pylist()
         self.language = named.indices.to_numpy()[text]
 
     def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
         """A hash of each phrase of size words and its language, the same in every shard."""
-        vocabulary = self.vocabulary.cast(pa.large_binary())
-        offsets = np.frombuffer(vocabulary.buffers()[1], dtype=np.int64)[: len(vocabulary) + 1]
-        words = wordhash.word_hashes(np.frombuffer(vocabulary.buffers()[2] or b"", dtype=np.uint8), offsets[:-1], offsets[1:])
         codes = np.array([crc32(name.encode()) for name in self.languages], dtype=np.uint64)[self.language[at]]
         for next_word in range(size):
-            codes = wordhash.mix(codes * np.uint64(31) + words[self.word[at + next_word]])
+            codes = wordhash.mix(codes * np.uint64(31) + self._codes[self.word[at + next_word]])
         return codes
 
     def phrases(self, longest: int, wanted: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

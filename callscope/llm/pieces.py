@@ -34,7 +34,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPACE = "▁"
 #: Fragments of up to this many characters are remembered, and so many of them.
 REMEMBERED_LENGTH = 48
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 19
 #: Results of compatibility tests that are remembered.
 TESTS = 1 << 18
 
