@@ -1,16 +1,17 @@
 """Find phrases whose words stand together more often than chance, counted exactly.
 
-Phrases are mined in two passes over shards of documents. A phrase found at
-least min_count times in a language reaches, in some shard, at least the share
-of min_count that the shard has of the language's text. The first pass mines
-each shard completely at that lower support and notes the phrases it finds in
-one table of bits of a fixed size. The second pass counts the noted phrases in
-all shards, and Spark adds up the counts. Two phrases on one bit cost some
-extra counting, never a wrong count.
-
-The more shards a corpus has, the lower their support: once min_count is less
-than the number of shards, single occurrences are noted too, and the second
-pass counts nearly every phrase. Raise min_count along with the corpus.
+Phrases are mined in two passes; the documents that one task reads are a shard.
+A phrase found at least min_count times in a language reaches, in some shard, at
+least the share of min_count that the shard has of all text. The first pass
+counts every phrase of a shard in a table of a fixed size and notes those that
+reach this lower support. The second pass counts in all shards what any of them
+noted, and Spark adds up the counts. Phrases that share a slot of the table can
+cause some extra counting, never a wrong count.
+
+The more shards a corpus has, the lower their support: once there are more than
+min_count, single occurrences are noted too, and the second pass counts nearly
+every phrase. Raise min_count along with the corpus, or read larger shards
+(``spark.sql.files.maxPartitionBytes``).
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ LONGEST = 5
 MIN_COUNT = 100
 #: Phrases reported for each language.
 TOP = 2000
-#: UTF-8 bytes of text in a shard (a longer text forms one of its own).
-SHARD_BYTES = 1 << 24
-#: Bits in the table of noted phrases: 8 MB, whatever the corpus.
-TABLE_BITS = 1 << 26
+#: UTF-8 bytes of text that a task holds as words at a time (a longer text is held alone).
+SLICE_BYTES = 1 << 23
+#: Slots in a shard's table of counts (64 MB) and in the table of noted phrases (2 MB), whatever the corpus.
+SLOTS = 1 << 24
 
 _WORD, _SPACE, _STOP = 0, 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -46,7 +47,7 @@ _KINDS[[0x20, 0x09]] = _SPACE
 _KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = _STOP
 
 
-class Shard:
+class Words:
     """The lower-case words of some documents, numbered, with the piece of text and the language of each."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: pa.Array) -> None:
@@ -67,18 +68,23 @@ class Shard:
         self.languages = named.dictionary.to_pylist()
         self.language = named.indices.to_numpy()[text]
 
-    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
-        """A hash of each phrase of size words and its language, the same in every shard."""
+    def slots(self, at: np.ndarray, size: int) -> np.ndarray:
+        """The table slots of the phrases of size words at some places, the same for a phrase and language in every task."""
         codes = np.array([crc32(name.encode()) for name in self.languages], dtype=np.uint64)[self.language[at]]
         for next_word in range(size):
             codes = wordhash.mix(codes * np.uint64(31) + self._codes[self.word[at + next_word]])
-        return codes
+        return codes % np.uint64(SLOTS)
 
-    def phrases(self, longest: int, wanted: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def followed(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Whether the phrases of size words at some places have another word after them in their piece."""
+        last = np.minimum(at + size, len(self.word) - 1)
+        return (at + size < len(self.word)) & (self.piece[last] == self.piece[at])
+
+    def phrases(self, longest: int, wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Size, first places and counts of all wanted phrases, shorter ones first.
 
-        wanted gets these three for all phrases of one size whose parts are
-        wanted too, and tells which to keep.
+        wanted gets size and first places of all phrases of one size whose parts
+        are wanted too, and tells which to keep.
         """
         at = np.arange(len(self.word))
         numbers = self.language.astype(np.int64)
@@ -89,14 +95,13 @@ class Shard:
             counts = np.bincount(numbers)
             first = np.empty(len(distinct), dtype=np.int64)
             first[numbers[::-1]] = at[::-1]
-            keep = wanted(size, first, counts)
+            keep = wanted(size, first)
             yield size, first[keep], counts[keep]
             kept = keep[numbers]
             at, numbers = at[kept], numbers[kept]
             follows = np.zeros(len(self.word) + 1, dtype=bool)
             follows[at] = True
-            last = np.minimum(at + size, len(self.word) - 1)
-            longer = follows[at + 1] & (at + size < len(self.word)) & (self.piece[last] == self.piece[at])
+            longer = follows[at + 1] & self.followed(at, size)
             at, numbers = at[longer], numbers[longer]
 
     def strings(self, at: np.ndarray, size: int) -> pa.Array:
@@ -105,35 +110,33 @@ class Shard:
         return pc.binary_join_element_wise(*words, " ")
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[Shard]:
-    for row, data, offsets in wordhash.text_slices(batch.column("text"), SHARD_BYTES):
-        yield Shard(data, offsets, batch.column("lang").slice(row, len(offsets) - 1))
+def _read(batch: pa.RecordBatch) -> Iterator[Words]:
+    for row, data, offsets in wordhash.text_slices(batch.column("text"), SLICE_BYTES):
+        yield Words(data, offsets, batch.column("lang").slice(row, len(offsets) - 1))
 
 
 def note_phrases(docs: DataFrame, longest: int, min_count: int) -> np.ndarray:
-    """The table of bits that notes every phrase found often enough in some shard."""
-    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()
-    supports = {r["lang"]: min_count / max(r["size"] or 0, 1) for r in sizes}
-
-    def mine(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row, data, offsets in wordhash.text_slices(batch.column("text"), SHARD_BYTES):
-            languages = batch.column("lang").slice(row, len(offsets) - 1)
-            shard = Shard(data, offsets, languages)
-            own = pd.Series(np.diff(offsets)).groupby(languages.to_pandas()).sum()
-            # The small allowance keeps phrases at the very limit despite rounding.
-            least = np.array([own[name] * supports[name] * (1 - 1e-9) for name in shard.languages])
-            slots = [np.zeros(0, np.uint64)]
-            for size, at, _ in shard.phrases(longest, lambda size, at, counts: counts >= least[shard.language[at]]):
-                slots.append(shard.hashes(at, size) % np.uint64(TABLE_BITS))
-            slots = np.unique(np.concatenate(slots))
-            words, starts = np.unique(slots >> np.uint64(6), return_index=True)
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (slots & np.uint64(63)), starts) if len(starts) else slots
-            yield pa.record_batch([pa.array(words.astype(np.int64)), pa.array(bits.view(np.int64))], ["place", "bits"])
-
-    found = map_arrow(docs, mine, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(TABLE_BITS >> 6, dtype=np.uint64)
-    table[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
+    """For each slot of the table whether a phrase in it is found often enough in some shard."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, own = np.zeros(SLOTS, dtype=np.uint32), 0
+        for batch in batches:
+            own += pc.sum(pc.binary_length(batch.column("text"))).as_py()
+            for words in _read(batch):
+                at = np.arange(len(words.word))
+                for size in range(1, longest + 1):
+                    np.add.at(counts, words.slots(at, size), 1)
+                    at = at[words.followed(at, size)]
+        # The small allowance keeps phrases at the very limit despite rounding.
+        noted = np.packbits((counts > 0) & (counts >= min_count * own / total * (1 - 1e-9))).view(np.int64)
+        places = np.flatnonzero(noted)
+        yield pa.record_batch([pa.array(places), pa.array(noted[places])], ["place", "bits"])
+
+    found = docs.mapInArrow(mine, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(SLOTS // 64, dtype=np.int64)
+    table[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint8)
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
@@ -145,17 +148,17 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     table = note_phrases(docs, longest, min_count)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batch):
-            names = pa.array(shard.languages, pa.string())
+        for words in _read(batch):
+            names = pa.array(words.languages, pa.string())
 
-            def noted(size: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
-                slots = shard.hashes(at, size) % np.uint64(TABLE_BITS)
-                return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+            def noted(size: int, at: np.ndarray) -> np.ndarray:
+                slots = words.slots(at, size)
+                return (table[slots >> np.uint64(3)] << (slots & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
 
-            words = np.bincount(shard.language, minlength=len(names))
-            yield pa.record_batch([names, pa.array([""] * len(names), pa.string()), pa.array(words)], ["lang", "phrase", "count"])
-            for size, at, counts in shard.phrases(longest, noted):
-                yield pa.record_batch([names.take(pa.array(shard.language[at])), shard.strings(at, size), pa.array(counts)], ["lang", "phrase", "count"])
+            own = np.bincount(words.language, minlength=len(names))
+            yield pa.record_batch([names, pa.array([""] * len(names), pa.string()), pa.array(own)], ["lang", "phrase", "count"])
+            for size, at, counts in words.phrases(longest, noted):
+                yield pa.record_batch([names.take(pa.array(words.language[at])), words.strings(at, size), pa.array(counts)], ["lang", "phrase", "count"])
 
     counts = map_arrow(docs, count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("phrase") == ""))

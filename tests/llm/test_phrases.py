@@ -39,14 +39,13 @@ def expected(rows, longest, least, top):
     return sorted(result)
 
 
-@pytest.mark.parametrize("shard_bytes, least, top", [(1 << 24, 5, 2000), (700, 9, 2000), (200, 3, 25)])
-def test_collocations(spark, monkeypatch, shard_bytes, least, top):
-    monkeypatch.setattr(collocations, "SHARD_BYTES", shard_bytes)
+@pytest.mark.parametrize("parts, least, top", [(1, 15, 2000), (3, 9, 2000), (40, 5, 25)])
+def test_collocations(spark, parts, least, top):
     rows = rows_of_text(3, 300)
-    docs = spark.createDataFrame(rows, "text string, lang string").selectExpr("*", "1 AS count", "'x' AS phrase").repartition(3)
+    docs = spark.createDataFrame(rows, "text string, lang string").selectExpr("*", "1 AS count", "'x' AS phrase").repartition(parts)
     got = collocations.phrase_collocations(docs, min_count=least, top=top)
     want = expected(rows, 5, least, top)
-    assert sorted(tuple(r) for r in got.collect()) == want and len(want) > 60
+    assert sorted(tuple(r) for r in got.collect()) == want and len(want) > 50
 
 
 def test_nothing_to_count(spark):
