@@ -19,22 +19,15 @@ from callscope.functions.columns import stable_hash
 _SIGN_BIT = -(1 << 63)
 
 
-def running_sums(
-    df: DataFrame,
-    part_cols: list[str],
-    order_col: str,
-    value_cols: list[str],
-    lo: float = 0.0,
-    hi: float = 1.0,
-    buckets: int = 1024,
-) -> DataFrame:
+def running_sums(df: DataFrame, part_cols: list[str], order_col: str, value_cols: list[str], buckets: int = 256) -> DataFrame:
     """Add `cum_<v>`: the sum of v over rows of the same part with order_col <= this row's.
 
-    `df` holds one row per distinct (part, order_col); order values lie in
-    [lo, hi] (values outside are clamped to the end buckets).
+    `df` holds one row per distinct (part, order_col), without NULL in
+    order_col. The ranges are cut at estimated quantiles, so clustered values
+    spread over tasks too; at most `buckets` cuts reach the driver.
     """
-    width = (hi - lo) / buckets
-    b = F.least(F.greatest(F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(buckets - 1))
+    edges = sorted(set(df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1 / (4 * buckets))))
+    b = F.size(F.filter(F.lit(edges), lambda edge: edge < F.col(order_col))) if edges else F.lit(0)
     with_b = df.withColumn("_bucket", b.cast("int"))
     totals = with_b.groupBy(*part_cols, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     before = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

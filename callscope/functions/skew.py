@@ -3,10 +3,10 @@
 A call log is dominated by a few callers (a shared test line can make a tenth
 of all calls or more).  Joining per-customer figures back onto calls on
 customer_id would send every row of such a caller to one task.  Here the few
-heaviest keys are found with a distributed top-k, their rows are spread over
-many salt values, and the lookup rows of those keys are replicated once per
-salt.  Every other key joins unchanged.  Only the bounded hot-key list (at
-most HOT_KEYS values) reaches the driver.
+heaviest keys are found with a distributed top-k, and their rows are joined with
+a broadcast of just these keys' lookup rows, without a shuffle. All other rows
+join as usual. The hot-key list is bounded (at most HOT_KEYS values), whatever
+the data.
 """
 
 from __future__ import annotations
@@ -14,13 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import stable_hash
-
 # Keys treated as hot: the heaviest HOT_KEYS by row count.  The list travels
 # in the plan as literals, so its size is fixed by this bound, not by the data.
 HOT_KEYS = 64
-# Salt values a hot key's rows are spread over.
-SALTS = 64
 
 
 def heaviest_keys(counts: DataFrame, key: str, count_col: str, top: int = HOT_KEYS) -> list:
@@ -28,38 +24,21 @@ def heaviest_keys(counts: DataFrame, key: str, count_col: str, top: int = HOT_KE
     return [r[key] for r in counts.orderBy(F.col(count_col).desc(), F.col(key)).limit(top).select(key).collect()]
 
 
-def salted_lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    hot: list,
-    row_cols: list[str],
-    salts: int = SALTS,
-    how: str = "left",
-) -> DataFrame:
-    """Join `lookup` (one row per key) onto `rows` on `key`, salting the hot keys.
-
-    A hot key's rows get a salt hashed from `row_cols`, so they spread over
-    `salts` tasks independently of partitioning; its lookup row is repeated
-    once per salt.  Other keys join with salt 0.
-    """
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    salted_rows = rows.withColumn(
-        "_salt", F.when(is_hot, F.pmod(stable_hash(*row_cols, seed=7), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    salted_lookup = lookup.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+def hot_key_join(rows: DataFrame, lookup: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:
+    """Join `lookup` (one row per key) onto `rows` on `key`; rows of the hot keys are not shuffled."""
+    hot = [k for k in hot if k is not None]
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    few = F.broadcast(lookup.where(is_hot))
+    return rows.where(is_hot).join(few, key, how).unionByName(rows.where(~is_hot).join(lookup.where(~is_hot), key, how))
 
 
-def attach_key_counts(rows: DataFrame, key: str, name: str, row_cols: list[str]) -> DataFrame:
+def attach_key_counts(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add `name`: the number of rows sharing this row's `key`, skew-safe.
 
-    The counts are a partial-then-final aggregate (map-side combine), and the
-    join back is salted for the heaviest keys.
+    The counts are a partial-then-final aggregate (map-side combine).
     """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     hot = heaviest_keys(counts, key, name)
-    return salted_lookup_join(rows, counts, key, hot, row_cols)
+    return hot_key_join(rows, counts, key, hot)

@@ -22,7 +22,7 @@ from callscope.functions.columns import (
     distinct_rows,
     parse_duration,
 )
-from callscope.functions.skew import attach_key_counts
+from callscope.functions.skew import attach_key_counts, heaviest_keys, hot_key_join
 from callscope.schema import CLEAN_COLUMNS, NO_AGENT, RAW_COLUMNS
 from callscope.operators import features as feat
 
@@ -189,8 +189,8 @@ class CleaningStats:
         return asdict(self)
 
 
-def typed_calls(distinct: DataFrame) -> DataFrame:
-    """Distinct raw rows with a typed date, a numeric duration and agents filled."""
+def typed_calls(distinct: DataFrame, *more: str) -> DataFrame:
+    """Distinct raw rows with a typed date, a numeric duration and agents filled; `more` names other columns to keep."""
     return distinct.select(
         "call_id",
         "customer_id",
@@ -206,6 +206,7 @@ def typed_calls(distinct: DataFrame) -> DataFrame:
         "call_type",
         "language",
         "call_disposition",
+        *more,
     )
 
 
@@ -266,7 +267,7 @@ def apply_cleaning(typed: DataFrame, stats: CleaningStats) -> DataFrame:
 
 def add_count_flags(df: DataFrame) -> DataFrame:
     """Per-customer call count with the two repeat flags (skew-safe join)."""
-    counted = attach_key_counts(df, "customer_id", "call_count", ["call_id", "call_datetime", "city", "call_status"])
+    counted = attach_key_counts(df, "customer_id", "call_count")
     return counted.withColumn("is_repeat", (F.col("call_count") >= 2).cast("int")).withColumn(
         "repeat_caller", (F.col("call_count") >= 3).cast("int")
     )
@@ -287,3 +288,18 @@ def clean_calls(raw: DataFrame, k: float = 3.0, floor: float = 0.0) -> DataFrame
 
 def clean_with_stats(typed: DataFrame, stats: CleaningStats) -> DataFrame:
     return add_count_flags(apply_cleaning(typed, stats)).select(*CLEAN_COLUMNS)
+
+
+def features_for_scoring(rows: DataFrame, stats: CleaningStats, customer_counts: DataFrame) -> DataFrame:
+    """Clean new raw rows with stored statistics and attach stored per-customer counts (absent: 1); keeps created_at."""
+    cleaned = apply_cleaning(typed_calls(rows, "created_at"), stats)
+    counts = customer_counts.select("customer_id", F.col("call_count").alias("_stored"))
+    hot = heaviest_keys(counts, "customer_id", "_stored")
+    joined = hot_key_join(cleaned, counts, "customer_id", hot)
+    n = F.coalesce(F.col("_stored"), F.lit(1)).cast("long")
+    return (
+        joined.withColumn("call_count", n)
+        .withColumn("is_repeat", (n >= 2).cast("int"))
+        .withColumn("repeat_caller", (n >= 3).cast("int"))
+        .drop("_stored")
+    )

@@ -46,7 +46,7 @@ def score_ranks(scored: DataFrame) -> DataFrame:
         count_where(F.col("label") == 1).alias("pos"),
         count_where(F.col("label") == 0).alias("neg"),
     )
-    return running_sums(per_score, ["model"], "score", ["pos", "neg"], lo=0.0, hi=1.0)
+    return running_sums(per_score, ["model"], "score", ["pos", "neg"])
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:

@@ -50,11 +50,11 @@ def add_success_flag(df: DataFrame) -> DataFrame:
 
 def add_customer_counts(df: DataFrame, more_than: int = 2) -> DataFrame:
     """Add call_count (the customer's rows) and repeat_caller (count above `more_than`)."""
-    counted = attach_key_counts(df, "customer_id", "call_count", df.columns)
+    counted = attach_key_counts(df, "customer_id", "call_count")
     return counted.withColumn("repeat_caller", (F.col("call_count") > more_than).cast("int"))
 
 
 def add_repeat_flag(df: DataFrame) -> DataFrame:
     """Add is_repeat: 1 on every call of a customer with two or more calls."""
-    counted = attach_key_counts(df, "customer_id", "_n", df.columns)
+    counted = attach_key_counts(df, "customer_id", "_n")
     return counted.withColumn("is_repeat", (F.col("_n") >= 2).cast("int")).drop("_n")

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from callscope.operators import (
     amendments,
+    capacity,
     cleaning,
     evaluation,
+    experiments,
+    explanations,
     features,
     filters,
     findings,
+    journeys,
     locations,
     modelling,
     operations,
@@ -32,7 +36,7 @@ from callscope.operators import (
     synthetic,
 )
 from callscope.operators.reports import typed_report_rows
-from callscope.plans import jobs, training
+from callscope.plans import jobs, scoring, training
 from callscope.plans.clean_table import build_clean_table, read_clean_table, store_distinct
 from callscope.schema import CLEAN_SCHEMA, FEATURES, RAW_SCHEMA
 from callscope.session import new_run_dir
@@ -479,6 +483,49 @@ def train_success_models(spark, folder):
     )
 
 
+def explain_scores(spark, folder):
+    run = training_run(spark, folder)
+    return explanations.explain_scores(run.model("logistic_regression"), run.rows)
+
+
+def score_new_calls(spark, folder):
+    run, path = training_run(spark, folder), new_run_dir(spark, "score_new_calls")
+    models = os.path.join(path, "models")
+    for name in ("logistic_regression", "random_forest"):
+        modelling.save_model(run.model(name), os.path.join(models, name))
+    return scoring.score_new_calls(
+        spark, read_call_amendments(spark, folder), models, clean_build_path(spark, folder), os.path.join(path, "scores")
+    )
+
+
+# Capacity, customers and experiments.
+def concurrent_calls(spark, folder):
+    return capacity.concurrent_calls(clean(spark, folder))
+
+
+def callback_latency(spark, folder):
+    return capacity.callback_latency(distinct_records(spark, folder))
+
+
+def forecast_call_volume(spark, folder):
+    placed = locations.with_canonical_city(distinct_records(spark, folder), read_city_states(spark, folder))
+    return capacity.forecast_call_volume(placed.select("city", F.to_date("call_date", "yyyy-MM-dd").alias("call_date")))
+
+
+def customer_journeys(spark, folder):
+    return journeys.customer_journeys(distinct_records(spark, folder))
+
+
+def customer_profiles(spark, folder):
+    profiles = os.path.join(new_run_dir(spark, "profiles"), "customer_profiles")
+    journeys.customer_profiles(upsert_call_amendments(spark, folder)).write.parquet(profiles)
+    return spark.read.parquet(profiles)
+
+
+def flow_ab_test(spark, folder):
+    return experiments.flow_ab_test(distinct_records(spark, folder))
+
+
 # Data quality, loading and keeping the table current.
 def validate_calls(spark, folder):
     return quality.validate_calls(distinct_records(spark, folder))

@@ -41,12 +41,23 @@ CALLS_COLUMNS = [
 ]
 
 
-def read_landing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Delivered files under `path`, read with the declared raw schema."""
-    reader = spark.read.schema(RAW_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.parquet(path)
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Landed Parquet files under `path`, read with the declared raw schema (for CSV see `delivery`)."""
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Write `rows` as a new version under `path`, then point the table `name` at it; returns the table."""
+    spark, database = rows.sparkSession, name.split(".")[0]
+    version = os.path.join(path, "calls", f"v-{uuid.uuid4().hex[:12]}")
+    rows.write.parquet(version)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+    return spark.table(name)
 
 
 def split_conflicts(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,13 +110,4 @@ def ingest_call_records(
     validate_calls(distinct).write.mode("overwrite").parquet(os.path.join(path, "validation"))
     unique, conflicting = split_conflicts(distinct)
     conflicting.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
-    version = os.path.join(path, "calls", f"v-{uuid.uuid4().hex[:12]}")
-    type_calls(unique).write.parquet(version)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    name = f"{database}.{table}"
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
-    return spark.table(name).select(*CALLS_COLUMNS)
+    return replace_table(type_calls(unique), path, f"{database}.{table}").select(*CALLS_COLUMNS)

@@ -124,7 +124,7 @@ def test_approx_quartiles_within_rank_error(spark, data_dir):
 def test_key_counts_exact_with_hot_key(spark):
     rows = [("HOT", i) for i in range(500)] + [(f"K{i % 7}", i) for i in range(70)]
     df = spark.createDataFrame(rows, "customer_id string, n int")
-    got = {(r["customer_id"], r["n"]): r["c"] for r in attach_key_counts(df, "customer_id", "c", ["n"]).collect()}
+    got = {(r["customer_id"], r["n"]): r["c"] for r in attach_key_counts(df, "customer_id", "c").collect()}
     assert len(got) == 570
     assert all(v == (500 if k[0] == "HOT" else 10) for k, v in got.items())
 
