@@ -1,21 +1,22 @@
 """Find phrases whose words stand together more often than chance, counted exactly.
 
-Phrases are mined in two passes; the documents that one task reads are a shard.
-A phrase found at least min_count times in a language reaches, in some shard, at
-least the share of min_count that the shard has of all text. The first pass
-counts every phrase of a shard in a table of a fixed size and notes those that
-reach this lower support. The second pass counts in all shards what any of them
-noted, and Spark adds up the counts. Phrases that share a slot of the table can
-cause some extra counting, never a wrong count.
-
-The more shards a corpus has, the lower their support: once there are more than
-min_count, single occurrences are noted too, and the second pass counts nearly
-every phrase. Raise min_count along with the corpus, or read larger shards
-(``spark.sql.files.maxPartitionBytes``).
+Phrases are mined in two passes over a few large shards, whose number doesn't
+grow with the corpus. A phrase found at least min_count times in a language
+reaches, in some shard, at least the share of min_count that the shard has of
+all text. The first pass counts every phrase of a shard and notes those that
+reach this lower support; the second counts in all shards what any of them
+noted, and Spark adds up the counts.
+
+A shard spans many tasks. Each counts its phrases in a table of a fixed size,
+and the tables of a shard are added up block by block. Phrases that share a slot
+can cause some extra counting, never a wrong count. With a fixed min_count, a
+growing corpus has ever more frequent phrases, until most slots are noted and the
+second pass counts nearly every phrase. Raise min_count along with the corpus.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -24,6 +25,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +41,14 @@ MIN_COUNT = 100
 TOP = 2000
 #: UTF-8 bytes of text that a task holds as words at a time (a longer text is held alone).
 SLICE_BYTES = 1 << 23
-#: Slots in a shard's table of counts (64 MB) and in the table of noted phrases (2 MB), whatever the corpus.
-SLOTS = 1 << 24
+#: Shards that the tasks are dealt to.
+SHARDS = 8
+#: Slots in a task's table of counts (32 MB) and in the table of noted phrases (4 MB), whatever the corpus.
+SLOTS = 1 << 25
+#: Slots that are added up together.
+BLOCK = 1 << 17
+#: Counts of a task stop here; a higher support counts as this one.
+MOST = 255
 
 _WORD, _SPACE, _STOP = 0, 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -120,23 +129,38 @@ def note_phrases(docs: DataFrame, longest: int, min_count: int) -> np.ndarray:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, own = np.zeros(SLOTS, dtype=np.uint32), 0
+        counts, own = np.zeros(SLOTS, dtype=np.uint8), 0
         for batch in batches:
             own += pc.sum(pc.binary_length(batch.column("text"))).as_py()
             for words in _read(batch):
                 at = np.arange(len(words.word))
                 for size in range(1, longest + 1):
-                    np.add.at(counts, words.slots(at, size), 1)
+                    slots, times = np.unique(words.slots(at, size), return_counts=True)
+                    counts[slots] = np.minimum(counts[slots] + times, MOST)
                     at = at[words.followed(at, size)]
-        # The small allowance keeps phrases at the very limit despite rounding.
-        noted = np.packbits((counts > 0) & (counts >= min_count * own / total * (1 - 1e-9))).view(np.int64)
-        places = np.flatnonzero(noted)
-        yield pa.record_batch([pa.array(places), pa.array(noted[places])], ["place", "bits"])
-
-    found = docs.mapInArrow(mine, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(SLOTS // 64, dtype=np.int64)
-    table[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return table.view(np.uint8)
+        blocks = range(SLOTS // BLOCK)
+        packed = [zstandard.compress(counts[i * BLOCK : (i + 1) * BLOCK].tobytes(), 1) for i in blocks]
+        shard = TaskContext.get().partitionId() % SHARDS
+        columns = [pa.array(blocks, pa.int64()), pa.array([shard] * len(blocks)), pa.array([own] * len(blocks)), pa.array(packed)]
+        yield pa.record_batch(columns, ["block", "shard", "size", "counts"])
+
+    def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        sizes: Counter = Counter()
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = np.frombuffer(zstandard.decompress(row["counts"]), dtype=np.uint8)
+                counts[row["shard"]] = counts.get(row["shard"], 0) + own.astype(np.int64)
+                sizes[row["shard"]] += row["size"]
+        noted = np.zeros(BLOCK, dtype=bool)
+        for shard, found in counts.items():
+            # The small allowance keeps phrases at the very limit despite rounding.
+            noted |= (found > 0) & (found >= min(min_count * sizes[shard] / total * (1 - 1e-9), MOST))
+        yield pa.record_batch([pa.array([row["block"]]), pa.array([np.packbits(noted).tobytes()])], ["block", "bits"])
+
+    mined = docs.mapInArrow(mine, "block long, shard long, size long, counts binary")
+    found = mined.groupBy("block").applyInArrow(note, "block long, bits binary").toArrow().sort_by("block")
+    return np.frombuffer(b"".join(found["bits"].to_pylist()) or bytes(SLOTS // 8), dtype=np.uint8)
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
