@@ -32,10 +32,14 @@ def parse_duration(c: Column | str) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+def is_whole(c: Column | str) -> Column:
+    """Whether text seconds are a whole number of any size; NULL when not a number."""
+    return parse_duration(c) % 1 == 0
+
+
 def whole_seconds(c: Column | str) -> Column:
-    """Text seconds to an integer; NULL unless the number is whole and finite."""
-    value = parse_duration(c)
-    return F.when(value == F.floor(value), value.try_cast("int"))
+    """Text seconds to an integer; NULL unless the number is whole and fits one."""
+    return F.when(is_whole(c), parse_duration(c).try_cast("int"))
 
 
 def exact(c: Column | str) -> Column:

@@ -5,12 +5,14 @@ corrections, exact re-sends.  The current table holds, per call_id, the row
 with the greatest created_at.  When different rows share a call's greatest
 created_at, the call cannot be decided and goes to quarantine instead.
 
-The stored table is split by a hash bucket of call_id.  A merge reads only the
-buckets the new rows touch and writes their new contents, current and
-quarantined rows together, as a new version beside the old one.  One small
-file, written last, makes the new version current.  A merge that dies before
-that changes nothing, and merging the same rows again, or in another order or
-batching, yields the same table.
+A merge writes only the new rows, as a small delta beside the stored table, so
+it costs as much as the corrections, wherever their calls lie. Readers apply the
+deltas to the calls they name and take all other calls as stored. After a number
+of merges the deltas are folded into the table, which is split by a hash bucket
+of call_id: buckets without corrections stay as they are. One small file, written
+last, makes each step current. A merge that dies before that changes nothing, and
+merging the same rows again, or in another order or batching, yields the same
+table.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
+from callscope.sources.tables import path_exists
 
 BUCKETS = 64
+# Deltas that readers apply before they are folded into the table.
+MAX_DELTAS = 16
 
 _STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("tied", T.BooleanType())])
 _BUCKETED_SCHEMA = T.StructType(_STORED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
@@ -68,30 +73,40 @@ def upsert_call_amendments(records: DataFrame, amendments: DataFrame) -> DataFra
 
 
 class CallTable:
-    """A stored call table with its quarantine, merged bucket by bucket by one writer at a time.
+    """A stored call table with its quarantine, for one writer at a time.
 
     Choose `buckets` so that one holds a few gigabytes, and keep it for the life
     of the table.  Replaced versions stay on disk, so a running reader can
-    finish; bucket folders that are no longer current may be deleted once no
-    reader needs them.
+    finish; folders that are no longer current may be deleted once no reader
+    needs them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, max_deltas: int = MAX_DELTAS):
         self.spark = spark
         self.buckets = buckets
+        self.max_deltas = max_deltas
         self.versions_path = os.path.join(path, "versions")
         self.commits_path = os.path.join(path, "commits")
 
     def create(self, records: DataFrame) -> None:
         """Start the table from delivered records (exact copies once, ties quarantined)."""
-        self._replace(records.select(*RAW_COLUMNS))
+        self._write_buckets(labelled_latest(records))
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge new rows; only the buckets they touch are read and written again."""
-        changes = changes.select(*RAW_COLUMNS)
-        touched = [r[0] for r in changes.select(bucket_of("call_id", self.buckets)).distinct().collect()]
-        if touched:
-            self._replace(self._stored(touched).select(*RAW_COLUMNS).unionByName(changes))
+        """Store new rows as a delta; every max_deltas merges, fold the deltas into the table."""
+        version, folder = self._new_version()
+        labelled_latest(changes).write.parquet(os.path.join(self.versions_path, folder))
+        self._commit(self.spark.createDataFrame([(None, version, folder)], _COMMIT_SCHEMA))
+        if len(self._current()[1]) >= self.max_deltas:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all deltas into the buckets whose calls they change."""
+        buckets, deltas = self._current()
+        if deltas:
+            changes = self._delta_rows(deltas)
+            touched = [r[0] for r in changes.select(bucket_of("call_id", self.buckets)).distinct().collect()]
+            self._write_buckets(self._with_deltas(self._bucket_rows({b: f for b, f in buckets.items() if b in touched}), changes))
 
     def read(self) -> DataFrame:
         """The current calls, each at its latest version."""
@@ -101,51 +116,60 @@ class CallTable:
         """Calls whose latest versions tie."""
         return quarantined_rows(self._stored())
 
-    def _replace(self, rows: DataFrame) -> None:
-        """Write the latest versions among `rows` as the new contents of their buckets, then commit them.
+    def _stored(self) -> DataFrame:
+        """Current and quarantined rows, deltas applied."""
+        buckets, deltas = self._current()
+        rows = self._bucket_rows(buckets)
+        return self._with_deltas(rows, self._delta_rows(deltas)) if deltas else rows
+
+    @staticmethod
+    def _with_deltas(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Stored rows with the changed calls decided anew; only those calls' rows are compared."""
+        changed = changes.select("call_id").distinct()
+        versions = rows.join(changed, "call_id", "left_semi").unionByName(changes)
+        return rows.join(changed, "call_id", "left_anti").unionByName(labelled_latest(versions))
+
+    def _write_buckets(self, rows: DataFrame) -> None:
+        """Write labelled rows as the new contents of their buckets, then commit them.
 
         Rows are rebalanced on the bucket: each task writes one bucket's rows,
         and adaptive execution splits a large bucket over several tasks.
         """
-        version = max((v for v, _ in self._current().values()), default=0) + 1
-        folder = f"{version}-{uuid.uuid4().hex[:12]}"
-        target = os.path.join(self.versions_path, folder)
-        (
-            labelled_latest(rows)
-            .withColumn("bucket", bucket_of("call_id", self.buckets))
-            .hint("rebalance", "bucket")
-            .write.partitionBy("bucket")
-            .parquet(target)
-        )
-        self._commit(version, folder)
-
-    def _commit(self, version: int, folder: str) -> None:
-        """Make the buckets written to `folder` current, by one small file that appears whole or not at all."""
+        version, folder = self._new_version()
         target = os.path.join(self.versions_path, folder)
+        bucketed = rows.withColumn("bucket", bucket_of("call_id", self.buckets)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(target)
         written = self.spark.read.schema(_BUCKETED_SCHEMA).parquet(target).select("bucket").distinct()
-        commit = written.select("bucket", F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-
-    def _current(self) -> dict[int, tuple[int, str]]:
-        """The committed version of each bucket and its folder: one entry per bucket."""
-        if not self._exists(self.commits_path):
-            return {}
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
-        latest = commits.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("latest"))
-        return {r["bucket"]: tuple(r["latest"]) for r in latest.collect()}
-
-    def _stored(self, buckets: list[int] | None = None) -> DataFrame:
-        """Current and quarantined rows of the given buckets (default: all), from their folders alone."""
-        folders = [
-            os.path.join(self.versions_path, folder, f"bucket={bucket}")
-            for bucket, (_, folder) in sorted(self._current().items())
-            if buckets is None or bucket in buckets
-        ]
+        self._commit(written.select("bucket", F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder")))
+
+    def _commit(self, entries: DataFrame) -> None:
+        """Make what was written current, by one small file that appears whole or not at all."""
+        entries.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def _commits(self) -> list:
+        """One entry per bucket write and delta, in order."""
+        if not path_exists(self.spark, self.commits_path):
+            return []
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path).orderBy("version").collect()
+
+    def _new_version(self) -> tuple[int, str]:
+        version = max((c["version"] for c in self._commits()), default=0) + 1
+        return version, f"{version}-{uuid.uuid4().hex[:12]}"
+
+    def _current(self) -> tuple[dict[int, str], list[str]]:
+        """The current folder of each bucket, and the deltas written since any bucket was."""
+        commits = self._commits()
+        buckets = {c["bucket"]: c["folder"] for c in commits if c["bucket"] is not None}
+        folded = max((c["version"] for c in commits if c["bucket"] is not None), default=0)
+        return buckets, [c["folder"] for c in commits if c["bucket"] is None and c["version"] > folded]
+
+    def _bucket_rows(self, buckets: dict[int, str]) -> DataFrame:
+        return self._read([os.path.join(self.versions_path, folder, f"bucket={b}") for b, folder in sorted(buckets.items())])
+
+    def _delta_rows(self, deltas: list[str]) -> DataFrame:
+        return self._read([os.path.join(self.versions_path, folder) for folder in deltas])
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], _STORED_SCHEMA)
         return self.spark.read.schema(_STORED_SCHEMA).parquet(*folders)
-
-    def _exists(self, p: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

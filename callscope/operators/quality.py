@@ -1,11 +1,11 @@
-"""Data-quality rules of the call table, counted in one grouped pass."""
+"""Data-quality rules of the call table, counted over all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import whole_seconds
+from callscope.functions.columns import is_whole
 from callscope.schema import CALL_TYPES, MAX_LENGTHS, REQUIRED_COLUMNS, STATUSES
 
 
@@ -18,25 +18,20 @@ def _rules() -> list[tuple[str, str, F.Column]]:
     rules.append(
         ("smallint_range", "sip_response_code", (F.col("sip_response_code") < -32768) | (F.col("sip_response_code") > 32767))
     )
-    rules.append(("integer", "call_duration", F.col("call_duration").isNotNull() & whole_seconds("call_duration").isNull()))
+    rules.append(("integer", "call_duration", F.col("call_duration").isNotNull() & ~F.coalesce(is_whole("call_duration"), F.lit(False))))
     return rules
 
 
 def validate_calls(df: DataFrame) -> DataFrame:
     """One row per rule: rule, column_name and the number of violations (0 when none).
 
-    Row-level rules are summed per call_id first, so the key-uniqueness rule
-    shares the same single shuffle on call_id.
+    Row-level rules are counted where the rows lie; only the call_ids are
+    shuffled, to find keys with more than one row.
     """
     rules = _rules()
-    per_key = df.groupBy("call_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.when(cond, F.lit(1))).alias(f"_v{i}") for i, (_, _, cond) in enumerate(rules)],
-    )
-    totals = per_key.agg(
-        F.count(F.when(F.col("_rows") > 1, F.lit(1))).alias("_dup_keys"),
-        *[F.sum(f"_v{i}").alias(f"_v{i}") for i in range(len(rules))],
-    )
+    counts = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(f"_v{i}") for i, (_, _, cond) in enumerate(rules)])
+    keys = df.groupBy("call_id").agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.when(F.col("n") > 1, F.lit(1))).alias("_dup_keys"))
+    totals = counts.crossJoin(keys)  # one row each
     cells = [
         F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
                  F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long").alias("violations"))

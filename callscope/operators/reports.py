@@ -4,8 +4,8 @@ All reports read `calls`: the distinct rows of the raw log (exact copies count
 once, both rows of a conflicting key count), text compared exactly as stored,
 and the duration text read as a number.  Each report is one grouped aggregate
 (partial aggregation on the map side, one shuffle on the group keys); the
-total behind a share is a one-row aggregate of the grouped rows, broadcast
-back onto them, so no task holds all groups.  Means and percentages are rounded half up on exact integers and
+total behind a share is summed in one task from the grouped rows, one per value
+of a vocabulary.  Means and percentages are rounded half up on exact integers and
 decimals, so they do not depend on row order or partitioning.
 """
 
@@ -138,9 +138,15 @@ def duration_by_status_flow(calls: DataFrame) -> DataFrame:
     )
 
 
+def _busiest(calls: DataFrame, key: str, n: int, more_than: int = 0) -> DataFrame:
+    """The calls of the n keys with the most of them, the smallest keys on ties; n rows are broadcast."""
+    top = calls.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than).orderBy(F.desc("_n"), key).limit(n)
+    return calls.join(F.broadcast(top.select(key)), key, "left_semi")
+
+
 def repeat_callers(calls: DataFrame, more_than: int = 3, n: int = 50) -> DataFrame:
     """The n customers with the most calls among those with more than `more_than`."""
-    g = calls.groupBy("customer_id").agg(
+    g = _busiest(calls, "customer_id", n, more_than).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_calls"),
         F.count_distinct("call_date").alias("unique_days"),
         F.min("call_date").alias("first_call"),
@@ -150,8 +156,7 @@ def repeat_callers(calls: DataFrame, more_than: int = 3, n: int = 50) -> DataFra
         F.count_distinct("voicebot_flow").alias("flows_used"),
     )
     return (
-        g.where(F.col("total_calls") > more_than)
-        .select(
+        g.select(
             "customer_id",
             "total_calls",
             "unique_days",
@@ -163,7 +168,6 @@ def repeat_callers(calls: DataFrame, more_than: int = 3, n: int = 50) -> DataFra
             "flows_used",
         )
         .orderBy(F.col("total_calls").desc(), F.col("customer_id"))
-        .limit(n)
     )
 
 
@@ -251,7 +255,7 @@ def flow_report(calls: DataFrame) -> DataFrame:
 def agent_report(calls: DataFrame, n: int = 20) -> DataFrame:
     """The n busiest human agents (NULL and the placeholder excluded)."""
     g = (
-        calls.where(F.col("agent_id") != F.lit(NO_AGENT))
+        _busiest(calls.where(F.col("agent_id") != F.lit(NO_AGENT)), "agent_id", n)
         .groupBy("agent_id")
         .agg(
             F.count(F.lit(1)).alias("total_handled"),
@@ -271,7 +275,6 @@ def agent_report(calls: DataFrame, n: int = 20) -> DataFrame:
             "active_days",
         )
         .orderBy(F.col("total_handled").desc(), "agent_id")
-        .limit(n)
     )
 
 

@@ -226,11 +226,13 @@ BOX_STATUSES = ["Completed", "Transferred", "Dropped", "Voicemail", "Failed"]
 
 
 def duration_box_stats(df: DataFrame, whisker: float = 1.5, col: str = "duration_min") -> DataFrame:
-    """Quartiles, whiskers and outlier counts of minutes for each of the five statuses."""
-    values = df.where(F.col("call_status").isin(*BOX_STATUSES) & F.col(col).isNotNull()).select(
-        "call_status", F.col(col).alias("v")
-    )
-    quart = values.groupBy("call_status").agg(F.percentile(F.col("v"), [0.25, 0.5, 0.75]).alias("q")).select(
+    """Quartiles, whiskers and outlier counts of minutes for each of the five statuses.
+
+    All figures come from the calls counted per distinct duration.
+    """
+    known = df.where(F.col("call_status").isin(*BOX_STATUSES) & F.col(col).isNotNull())
+    values = known.groupBy("call_status", F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    quart = values.groupBy("call_status").agg(F.percentile(F.col("v"), [0.25, 0.5, 0.75], F.col("n")).alias("q")).select(
         "call_status",
         F.col("q")[0].alias("q1"),
         F.col("q")[1].alias("median"),
@@ -253,7 +255,7 @@ def duration_box_stats(df: DataFrame, whisker: float = 1.5, col: str = "duration
     outliers = (
         values.join(F.broadcast(whiskers), "call_status")
         .groupBy("call_status")
-        .agg(count_where((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).alias("outliers"))
+        .agg(F.sum(F.when((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")), F.col("n")).otherwise(0)).alias("outliers"))
     )
     order = F.array_position(F.array(*[F.lit(s) for s in BOX_STATUSES]), F.col("call_status"))
     return whiskers.join(outliers, "call_status").orderBy(order)

@@ -163,12 +163,18 @@ def test_merge_that_dies_before_its_commit_changes_nothing(spark, tmp_path, monk
         assert sorted(r["city"] for r in table.read_quarantine().collect()) == ["y", "z"]
 
 
-def test_merge_reads_only_touched_buckets(spark, tmp_path):
-    table = amendments.CallTable(spark, str(tmp_path / "p"), buckets=16)
+def test_merges_write_only_changes_until_they_are_folded_in(spark, tmp_path):
+    table = amendments.CallTable(spark, str(tmp_path / "p"), buckets=16, max_deltas=3)
     table.create(spark.createDataFrame(_raw([(f"C{i}", "x", 1) for i in range(200)]), RAW_SCHEMA))
-    assert len(table._stored([3]).inputFiles()) < len(table._stored().inputFiles())
-    table.merge(spark.createDataFrame(_raw([("C1", "y", 2)]), RAW_SCHEMA))
-    assert len({v for v, _ in table._current().values()}) == 2 and table.read().count() == 200
+    before = table._current()[0]
+    for hour, deltas in ((2, 1), (3, 2), (4, 0)):
+        table.merge(spark.createDataFrame(_raw([("C1", f"y{hour}", hour), ("new", "z", 1)]), RAW_SCHEMA))
+        buckets, live = table._current()
+        assert len(live) == deltas and (deltas == 0 or table._delta_rows(live).count() == 2 * deltas)
+        assert {r["city"] for r in table.read().where("call_id = 'C1'").collect()} == {f"y{hour}"} and table.read().count() == 201
+    assert 1 <= sum(buckets[b] != folder for b, folder in before.items()) <= 2
+    table.merge(spark.createDataFrame(_raw([("C1", "old", 1), ("C2", "t", 9), ("C2", "u", 9)]), RAW_SCHEMA))
+    assert table.read().count() == 200 and table.read_quarantine().count() == 2
 
 
 def test_changed_log_changes_the_answer(spark, data_dir, tmp_path):
