@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     doc_id count as one document and must hold the same text.
     """
     docs = docs.where("doc_id IS NOT NULL").drop("n_words", "n_removed")
-    parts = exchange.shuffle_parts(docs.sparkSession)
+    parts = exchange.document_parts(docs)
 
     def repeats(table: pa.Table) -> pa.Table:
         owners, places = exchange.unpack_all(table.column("places"), 2)

@@ -117,7 +117,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     gram = length // 2
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    parts = exchange.shuffle_parts(docs.sparkSession)
+    parts = exchange.document_parts(docs)
 
     def shared_anchors(table: pa.Table) -> pa.Table:
         owners, places = exchange.unpack_all(table.column("places"), 2)
