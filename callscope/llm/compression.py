@@ -89,7 +89,7 @@ def detect_language(text: Column | str, dictionaries: dict[str, bytes], least_ma
         languages, scores = [], []
         for text in texts.to_pylist():
             best, score = "und", 0.0
-            if coders and text and re.search(r"[^\W\d_]", text):
+            if coders and any(map(str.isalpha, text or "")):
                 data = text.lower().encode()
                 pieces = [data[i : i + LANGUAGE_WINDOW] for i in range(0, len(data), LANGUAGE_WINDOW)]
                 sizes = {language: sum(len(c.compress(p)) for p in pieces) for language, c in coders.items()}

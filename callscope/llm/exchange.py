@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Of each 64-bit code so many bytes travel; the bucket tells most of the rest.
@@ -21,13 +21,15 @@ CODE_BYTES = 7
 PART_BYTES = 1 << 23
 
 
-def document_parts(docs: DataFrame) -> int:
-    """Buckets to deal texts and facts to, of about PART_BYTES of text each, so that tasks stay small as data grow.
+def shuffle_parts(spark: SparkSession) -> int:
+    """Buckets to deal to: twice the session's shuffle partitions, made odd so that regular ids spread."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
 
-    At least twice the session's shuffle partitions, and odd so that regular ids spread.
-    """
+
+def document_parts(docs: DataFrame) -> int:
+    """Buckets of about PART_BYTES of text, so that tasks stay small as data grow; at least shuffle_parts()."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES) | 1
+    return max(shuffle_parts(docs.sparkSession), size // PART_BYTES | 1)
 
 
 def pack(*columns: np.ndarray) -> bytes:

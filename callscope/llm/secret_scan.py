@@ -31,6 +31,8 @@ ADDRESS_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]+(?=@)"
 CANDIDATE = f"{VALUE}|{ADDRESS_PASSWORD}|{KEY}"
 #: Characters before a candidate that count as its neighbourhood.
 CONTEXT = 32
+#: Findings whose places are added up together.
+GROUP = 256
 #: A neighbourhood that ends where the value of a credential begins.
 NAMED = rf"{NAMES}{ASSIGNED}$|://[^\s/:@]*:$"
 #: Credentials that are masked wherever they stand in their text; shorter ones and plain words only where they are found.
@@ -39,23 +41,42 @@ UNMISTAKABLE = r"(?s)^(?=.*[^A-Za-z]).{8,}$"
 SERVICE_KEY = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_\-]{12,}$"
 PLACEHOLDER = r"(?i)(example|placeholder|changeme|your.?(key|token|secret)|x{6,}|0{8,}|1234567890|^(null|none|true|false|\*+)$|^[$<{])"
 #: Mail addresses, plain numbers, host names and paths.
-ADDRESS = r"^[\w.+\-]+@[\w.\-]+$|^[0-9.\-]+$|^[\w\-]+(\.[\w\-]+)+$|^[\w.\-]*(/[\w.\-]+){2,}$"
+#: Groups repeat possessively: without a way back, a very long path doesn't exhaust the stack.
+ADDRESS = r"^[\w.+\-]+@[\w.\-]+$|^[0-9.\-]+$|^[\w\-]++(?:\.[\w\-]++)++$|^[\w.\-]*+(?:/[\w.\-]++){2,}+$"
 #: Labelled findings that the forest is trained on, and how many words count as common.
 TRAINING_FINDINGS, DICTIONARY_WORDS = 20_000, 300
 FEATURES = ["length", "digits", "changes", "distinct", "covered", "address", "announced", "assigned", "named"]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """A row for each place (from 0) of a candidate: the columns of docs but text, finding, place and before, the text that leads to it."""
+    """A row for each place (from 0) of a candidate: the columns of docs but text, finding, place and before, the text that leads to it.
+
+    A text is a row of gaps and findings, and their lengths add up to the places.
+    The sums are taken in groups, because adding to one long array copies it
+    every time. Of the text before a finding no more is kept than the gap and the
+    finding and gap before that.
+    """
     found = docs.withColumns({"_found": F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), "_between": F.split("text", CANDIDATE, -1)})
-    places = F.expr("""aggregate(
-        zip_with(slice(_between, 1, size(_found)), _found, (gap, finding) -> struct(length(gap) AS gap, finding)),
-        struct(0 AS at, CAST(array() AS array<struct<place: int, finding: string>>) AS places),
-        (s, x) -> struct(s.at + x.gap + length(x.finding) AS at, array_append(s.places, struct(s.at + x.gap AS place, x.finding AS finding)) AS places),
-        s -> s.places)""")
-    before = f"substring(text, greatest(x.place - {CONTEXT - 1}, 1), least(x.place, {CONTEXT}))"
-    rows = found.withColumn("_places", places).withColumn("_rows", F.expr(f"transform(_places, x -> struct(x.finding, x.place, {before} AS before))"))
-    return rows.select(*(c for c in docs.columns if c != "text"), F.inline("_rows"))
+    steps = "zip_with(slice(_between, 1, size(_found)), _found, (gap, finding) -> struct(length(gap) AS gap, length(finding) AS size))"
+    groups = found.where("size(_found) > 0").withColumn("_steps", F.expr(steps)).withColumn(
+        "_groups", F.expr(f"transform(sequence(0, (size(_steps) - 1) div {GROUP}), g -> slice(_steps, g * {GROUP} + 1, {GROUP}))"))
+
+    def running(items: str, start: str, size: str, gap: str) -> str:
+        """Where each item begins, after its gap."""
+        return f"""aggregate({items}, struct({start} AS at, CAST(array() AS array<int>) AS places),
+            (s, x) -> struct(s.at + {gap} + {size} AS at, array_append(s.places, s.at + {gap}) AS places), s -> s.places)"""
+
+    starts = running("_groups", "0", "aggregate(x, 0, (n, y) -> n + y.gap + y.size)", "0")
+    places = f"flatten(zip_with(_groups, {starts}, (g, start) -> {running('g', 'start', 'x.size', 'x.gap')}))"
+    tail = f"x -> right(x, {CONTEXT})"
+    rows = groups.withColumns({
+        "_place": F.expr(places),
+        "_gap": F.expr(f"transform(slice(_between, 1, size(_found)), {tail})"),
+        "_last": F.expr(f"concat(array(''), transform(slice(_found, 1, size(_found) - 1), {tail}))"),
+    }).withColumn("_earlier", F.expr("concat(array(''), slice(_gap, 1, size(_gap) - 1))"))
+    rows = rows.select(*(c for c in docs.columns if c != "text"), F.explode(F.arrays_zip("_found", "_place", "_gap", "_last", "_earlier")).alias("_x"))
+    before = F.right(F.concat("_x._earlier", "_x._last", "_x._gap"), F.lit(CONTEXT))
+    return rows.select(*(c for c in docs.columns if c != "text"), F.col("_x._found").alias("finding"), F.col("_x._place").alias("place"), before.alias("before"))
 
 
 def common_words(docs: DataFrame) -> list[str]:

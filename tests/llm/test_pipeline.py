@@ -37,3 +37,10 @@ def test_documents_without_a_doc_id_stay(spark, data_dir):
         docs = corpus_pipeline.stored(stage(spark, docs, folder), "stage")
         assert [r["text"] for r in docs.where("doc_id IS NULL").collect()] == [text], name
     assert corpus_pipeline.pack_sequences(spark, docs, folder).where("doc_id IS NULL").count() == 1
+
+
+def test_columns_named_like_counts_stay(documents):
+    passage = " ".join(f"word{i}" for i in range(40))
+    docs = documents([passage, f"also {passage}"]).selectExpr("*", "doc_id + 70 AS n_words", "'mine' AS n_removed")
+    rows = {r["doc_id"]: tuple(r)[1:] for r in corpus_pipeline.drop_repeated_passages(docs.sparkSession, docs, "").collect()}
+    assert rows == {0: (passage, 70, "mine"), 1: ("also", 71, "mine")}
