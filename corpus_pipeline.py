@@ -35,9 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 13 words and more that an earlier document holds; other texts stay as they are."""
-    source = docs.withColumn("_whole", F.col("text"))
-    cleaned = remove_repeated_passages(source)
-    cleaned = cleaned.withColumn("text", F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_whole"))).select(*docs.columns)
+    own = {"n_words": "_n_words", "n_removed": "_n_removed"}  # the documents may have columns of these names
+    cleaned = remove_repeated_passages(docs.withColumn("_whole", F.col("text")).withColumnsRenamed(own))
+    cleaned = cleaned.withColumn("text", F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_whole")))
+    cleaned = cleaned.drop(*own).withColumnsRenamed({kept: name for name, kept in own.items()}).select(*docs.columns)
     return cleaned.unionByName(docs.where("doc_id IS NULL"))  # these have no place in the order of documents
 
 
