@@ -173,7 +173,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             strings = data[_ranges(stops[own] - size, size)]
             starts = _ranges(np.cumsum(size) - size, counts[own])
             whose, where = np.repeat(owners[own], counts[own]), _ranges(places[own], counts[own])
-            late = np.flatnonzero(whose > exchange.least_of_equals(refine_buckets(strings, gram, length)[starts], whose)[0])
+            equal = refine_buckets(strings, gram, length)[starts]
+            first = np.full(int(equal.max(initial=0)) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(first, equal, whose)
+            late = np.flatnonzero(whose > first[equal])
             if len(late):
                 whose, where = whose[late], where[late]
                 edges = np.flatnonzero(np.r_[True, (np.diff(where) != 1) | (np.diff(whose) != 0)])
