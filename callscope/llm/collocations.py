@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.llm import wordhash
-from callscope.llm.corpus import map_arrow
 from callscope.session import stored
 
 #: Words in the longest phrase, and occurrences of a phrase that counts as frequent.
@@ -45,6 +44,8 @@ SLICE_BYTES = 1 << 23
 SHARDS = 8
 #: Slots in a task's table of counts (32 MB) and in the table of noted phrases (4 MB), whatever the corpus.
 SLOTS = 1 << 25
+#: Counts that a task gathers before it adds up equal phrases and sends them on.
+HELD_PHRASES = 1 << 21
 #: Slots that are added up together.
 BLOCK = 1 << 17
 #: Counts of a task stop here; a higher support counts as this one.
@@ -171,7 +172,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     table = note_phrases(docs, longest, min_count)
 
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def found(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for words in _read(batch):
             names = pa.array(words.languages, pa.string())
 
@@ -180,11 +181,27 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
                 return (table[slots >> np.uint64(3)] << (slots & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
 
             own = np.bincount(words.language, minlength=len(names))
-            yield pa.record_batch([names, pa.array([""] * len(names), pa.string()), pa.array(own)], ["lang", "phrase", "count"])
+            yield pa.table([names, pa.array([""] * len(names), pa.string()), pa.array(own)], ["lang", "phrase", "count"])
             for size, at, counts in words.phrases(longest, noted):
-                yield pa.record_batch([names.take(pa.array(words.language[at])), words.strings(at, size), pa.array(counts)], ["lang", "phrase", "count"])
+                yield pa.table([names.take(pa.array(words.language[at])), words.strings(at, size), pa.array(counts)], ["lang", "phrase", "count"])
 
-    counts = map_arrow(docs, count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    def added(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        sums = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("count", "sum")])
+        return iter(sums.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"]).to_batches())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counts of a task, added up before they leave it."""
+        held: list[pa.Table] = []
+        for batch in batches:
+            for counts in found(batch):
+                held.append(counts)
+                if sum(map(len, held)) > HELD_PHRASES:
+                    yield from added(held)
+                    held = []
+        if held:
+            yield from added(held)
+
+    counts = docs.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("phrase") == ""))
 
 
