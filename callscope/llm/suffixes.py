@@ -61,6 +61,7 @@ def anchor_facts(docs: DataFrame, length: int, gram: int, buckets: int) -> DataF
     """Anchors by bucket of their hash: codes with their places, and places known to be shared."""
 
     def send(owners: np.ndarray, places: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        codes = wordhash.mix(codes)  # anchors have small hashes, which would crowd the first buckets
         least, most = exchange.least_of_equals(codes, owners)
         rows = []
         for bucket, own in exchange.runs(exchange.buckets_of(codes, buckets)):
@@ -148,7 +149,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     seen.setdefault(fragment, []).append((doc_id, start + first))
                     codes[fragment] = int(least[first])
         fragments = list(seen)
-        where = exchange.buckets_of(np.array([codes[f] for f in fragments], dtype=np.uint64), parts)
+        where = exchange.buckets_of(wordhash.mix(np.array([codes[f] for f in fragments], dtype=np.uint64)), parts)
         rows = []
         for bucket, own in exchange.runs(where):
             new, old = [], []
