@@ -61,9 +61,9 @@ def latest_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, quarantined_rows(labelled)
 
 
-def quarantined_rows(labelled: DataFrame) -> DataFrame:
+def quarantined_rows(labelled: DataFrame, reason: str = "tied_latest_versions") -> DataFrame:
     """The tied rows with the reason they are held back."""
-    return labelled.where(F.col("tied")).select(*RAW_COLUMNS, F.lit("tied_latest_versions").alias("reason"))
+    return labelled.where(F.col("tied")).select(*RAW_COLUMNS, F.lit(reason).alias("reason"))
 
 
 def upsert_call_amendments(records: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -81,6 +81,10 @@ class CallTable:
     needs them.
     """
 
+    # Decides which of a call's rows are stored, and which of them are tied.
+    label = staticmethod(labelled_latest)
+    reason = "tied_latest_versions"
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, max_deltas: int = MAX_DELTAS):
         self.spark = spark
         self.buckets = buckets
@@ -90,12 +94,12 @@ class CallTable:
 
     def create(self, records: DataFrame) -> None:
         """Start the table from delivered records (exact copies once, ties quarantined)."""
-        self._write_buckets(labelled_latest(records))
+        self._write_buckets(self.label(records))
 
     def merge(self, changes: DataFrame) -> None:
         """Store new rows as a delta; every max_deltas merges, fold the deltas into the table."""
         version, folder = self._new_version()
-        labelled_latest(changes).write.parquet(os.path.join(self.versions_path, folder))
+        self.label(changes).write.parquet(os.path.join(self.versions_path, folder))
         self._commit(self.spark.createDataFrame([(None, version, folder)], _COMMIT_SCHEMA))
         if len(self._current()[1]) >= self.max_deltas:
             self.compact()
@@ -113,8 +117,8 @@ class CallTable:
         return self._stored().where(~F.col("tied")).select(*RAW_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
-        """Calls whose latest versions tie."""
-        return quarantined_rows(self._stored())
+        """Calls whose versions tie."""
+        return quarantined_rows(self._stored(), self.reason)
 
     def _stored(self) -> DataFrame:
         """Current and quarantined rows, deltas applied."""
@@ -122,12 +126,11 @@ class CallTable:
         rows = self._bucket_rows(buckets)
         return self._with_deltas(rows, self._delta_rows(deltas)) if deltas else rows
 
-    @staticmethod
-    def _with_deltas(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _with_deltas(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Stored rows with the changed calls decided anew; only those calls' rows are compared."""
         changed = changes.select("call_id").distinct()
         versions = rows.join(changed, "call_id", "left_semi").unionByName(changes)
-        return rows.join(changed, "call_id", "left_anti").unionByName(labelled_latest(versions))
+        return rows.join(changed, "call_id", "left_anti").unionByName(self.label(versions))
 
     def _write_buckets(self, rows: DataFrame) -> None:
         """Write labelled rows as the new contents of their buckets, then commit them.

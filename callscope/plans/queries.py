@@ -25,18 +25,24 @@ from callscope.operators import (
     features,
     filters,
     findings,
+    history,
+    hotspots,
     journeys,
     locations,
     modelling,
+    monitoring,
     operations,
     quality,
     reports,
+    segments,
     sketches,
+    staffing,
     summaries,
     synthetic,
+    versions,
 )
 from callscope.operators.reports import typed_report_rows
-from callscope.plans import jobs, scoring, training
+from callscope.plans import corrections, jobs, scoring, training
 from callscope.plans.clean_table import build_clean_table, read_clean_table, store_distinct
 from callscope.schema import CLEAN_SCHEMA, FEATURES, RAW_SCHEMA
 from callscope.session import new_run_dir
@@ -498,7 +504,33 @@ def score_new_calls(spark, folder):
     )
 
 
+def monitor_models(spark, folder):
+    health = os.path.join(new_run_dir(spark, "monitor_models"), "model_health")
+    monitoring.monitor_models(read_call_scores(spark, folder), read_call_records(spark, folder)).write.parquet(health)
+    return spark.read.parquet(health)
+
+
+def calibrate_scores(spark, folder):
+    return monitoring.calibrate_scores(read_call_scores(spark, folder), new_run_dir(spark, "calibration"))
+
+
+def customer_history_features(spark, folder):
+    return history.customer_history_features(distinct_records(spark, folder))
+
+
 # Capacity, customers and experiments.
+def staffing_plan(spark, folder):
+    return staffing.staffing_plan(clean(spark, folder))
+
+
+def failure_hotspots(spark, folder):
+    return hotspots.failure_hotspots(clean(spark, folder))
+
+
+def customer_segments(spark, folder):
+    return segments.customer_segments(clean(spark, folder), new_run_dir(spark, "segments"))
+
+
 def concurrent_calls(spark, folder):
     return capacity.concurrent_calls(clean(spark, folder))
 
@@ -543,6 +575,20 @@ def upsert_call_amendments(spark, folder):
     return table.read()
 
 
+def call_version_history(spark, folder):
+    path = new_run_dir(spark, "deliveries")
+    table = versions.DeliveryTable(spark, path)
+    table.create(read_call_records(spark, folder))
+    table.merge(read_call_amendments(spark, folder))
+    return corrections.store_version_history(spark, table, os.path.join(path, "history"))
+
+
+def restate_monthly_report(spark, folder):
+    table = amendments.CallTable(spark, new_run_dir(spark, "call_table"))
+    table.create(read_call_records(spark, folder))
+    return corrections.restate_monthly_report(spark, table, read_call_amendments(spark, folder), new_run_dir(spark, "restated_report"))
+
+
 def normalize_locations(spark, folder):
     return locations.normalize_locations(distinct_records(spark, folder), read_city_states(spark, folder))
 
