@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: The split pattern of byte-level BPE.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Fragments end at the first certain boundary after this many characters.
-FRAGMENT = 4096
+FRAGMENT = 64
 
 
 def _byte_letters() -> dict[str, int]:
