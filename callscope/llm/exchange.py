@@ -51,15 +51,16 @@ def unpack_all(packed: pa.ChunkedArray, columns: int) -> np.ndarray:
     return np.concatenate([np.zeros((columns, 0), np.int64), *(unpack(p, columns) for p in packed.to_pylist())], axis=1)
 
 
-def pack_codes(codes: np.ndarray) -> bytes:
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+def pack_codes(codes: np.ndarray, size: int = CODE_BYTES) -> bytes:
+    """The last size bytes of each code."""
+    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
 
 
-def unpack_codes(packed: pa.ChunkedArray) -> np.ndarray:
-    """The codes of many packed rows, without the bytes that the bucket stands for."""
-    joined = np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint8).reshape(-1, CODE_BYTES)
+def unpack_codes(packed: pa.ChunkedArray, size: int = CODE_BYTES) -> np.ndarray:
+    """The codes of many packed rows, without the bytes that were left out."""
+    joined = np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint8).reshape(-1, size)
     whole = np.zeros((len(joined), 8), dtype=np.uint8)
-    whole[:, :CODE_BYTES] = joined
+    whole[:, :size] = joined
     return whole.view("<u8")[:, 0]
 
 

@@ -101,5 +101,9 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def byte_gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all strings of size bytes, by place."""
-    at = np.arange(max(0, len(data) - size + 1))
-    return _ranged_hashes(_BYTE_CODES[data], at, at + size)
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(1 << max(20, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])

@@ -79,13 +79,20 @@ def removed_strings(docs):
     return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in suffixes.remove_repeated_strings(docs).collect()}
 
 
-def test_repeated_strings(documents, monkeypatch):
+def test_repeated_strings(documents):
     texts = varied_texts(2, spaces=(" ",)) + ["ab" * 400, "b" + "ab" * 300, "é" * 60, "xé" + "é" * 60, "z" * 49, "z" * 49, "z" * 50, "z" * 50]
     want = bytes_kept(texts, 50)
     assert removed_strings(documents(texts).selectExpr("*", "1 AS bucket", "'x' AS kept")) == want
     assert sum(r[1] for r in want.values()) > 5000
 
 
+def test_repeated_strings_where_a_long_text_is_cut(documents):
+    rng, cut = random.Random(3), suffixes.SEARCHED_BYTES
+    long = "".join(rng.choices("abcdefgh", k=cut + 5000))
+    texts = [long[cut - 200 : cut + 200], long, long[cut - 30 : cut + 20], long[cut : cut + 49], "x" + long[cut + 4000 :]]
+    assert removed_strings(documents(texts)) == bytes_kept(texts, 50)
+
+
 def test_repeated_strings_on_stored_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text")
     texts = [r["text"] for r in docs.orderBy("doc_id").collect()]
@@ -96,7 +103,8 @@ def test_refined_buckets_stand_for_whole_strings():
     import numpy as np
 
     data = np.frombuffer(bytes(random.Random(4).choices(b"ab", k=3000)), dtype=np.uint8)
-    for gram, length in ((3, 13), (5, 10), (4, 4)):
-        buckets = suffixes.refine_buckets(data, gram, length)[: len(data) - length + 1].tolist()
+    for size, length in ((3, 13), (5, 10), (4, 4), (8, 50)):
+        buckets = suffixes.refine_buckets(data, length, size).tolist()
+        assert len(buckets) == len(data) - length + 1
         strings = [data[i : i + length].tobytes() for i in range(len(buckets))]
         assert len(set(zip(buckets, strings))) == len(set(buckets)) == len(set(strings))
