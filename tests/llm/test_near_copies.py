@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from callscope.llm import near_copies
+from callscope.llm import graph, near_copies
 from callscope.llm.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,7 +84,9 @@ def test_estimates_are_close():
     assert abs(np.mean(errors)) < 0.02 and np.abs(errors).max() < near_copies.MARGIN
 
 
-def test_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("hot_share", [0.001, 0.1])
+def test_components_of_paths_and_stars(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(graph, "HOT_SHARE", hot_share)
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 9)] + [(205, 203), (203, 205), (7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(9)} | {203: 203, 205: 203}
