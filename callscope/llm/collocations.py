@@ -1,22 +1,15 @@
 """Find phrases whose words stand together more often than chance, counted exactly.
 
-Phrases are mined in two passes over a few large shards, whose number doesn't
-grow with the corpus. A phrase found at least min_count times in a language
-reaches, in some shard, at least the share of min_count that the shard has of
-all text. The first pass counts every phrase of a shard and notes those that
-reach this lower support; the second counts in all shards what any of them
-noted, and Spark adds up the counts.
-
-A shard spans many tasks. Each counts its phrases in a table of a fixed size,
-and the tables of a shard are added up block by block. Phrases that share a slot
-can cause some extra counting, never a wrong count. With a fixed min_count, a
-growing corpus has ever more frequent phrases, until most slots are noted and the
-second pass counts nearly every phrase. Raise min_count along with the corpus.
+Phrases are counted in two passes. The first hashes each phrase to one of so many
+slots that few phrases share one, and adds up the counts of every slot. Tasks send
+them as sorted, packed numbers, about as much as the text itself, and each range of
+slots is added up on its own. The second pass counts the phrases themselves, but
+only those in slots that were found min_count times. A frequent phrase is always
+among them; a rare one that is counted along with them is dropped at the end.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -25,12 +18,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.llm import wordhash
+from callscope.llm.exchange import document_parts, pack, unpack_all
 from callscope.session import stored
 
 #: Words in the longest phrase, and occurrences of a phrase that counts as frequent.
@@ -40,16 +32,13 @@ MIN_COUNT = 100
 TOP = 2000
 #: UTF-8 bytes of text that a task holds as words at a time (a longer text is held alone).
 SLICE_BYTES = 1 << 23
-#: Shards that the tasks are dealt to.
-SHARDS = 8
-#: Slots in a task's table of counts (32 MB) and in the table of noted phrases (4 MB), whatever the corpus.
-SLOTS = 1 << 25
+#: Phrases are hashed to 2 ** SLOT_BITS slots; the table of frequent ones tells 2 ** TABLE_BITS apart (16 MB).
+SLOT_BITS = 36
+TABLE_BITS = 27
+#: Occurrences of phrases that a task gathers before it counts their slots and sends them on.
+HELD_SLOTS = 1 << 23
 #: Counts that a task gathers before it adds up equal phrases and sends them on.
 HELD_PHRASES = 1 << 21
-#: Slots that are added up together.
-BLOCK = 1 << 17
-#: Counts of a task stop here; a higher support counts as this one.
-MOST = 255
 
 _WORD, _SPACE, _STOP = 0, 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -79,11 +68,11 @@ class Words:
         self.language = named.indices.to_numpy()[text]
 
     def slots(self, at: np.ndarray, size: int) -> np.ndarray:
-        """The table slots of the phrases of size words at some places, the same for a phrase and language in every task."""
+        """The slots of the phrases of size words at some places, the same for a phrase and language in every task."""
         codes = np.array([crc32(name.encode()) for name in self.languages], dtype=np.uint64)[self.language[at]]
         for next_word in range(size):
             codes = wordhash.mix(codes * np.uint64(31) + self._codes[self.word[at + next_word]])
-        return codes % np.uint64(SLOTS)
+        return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
     def followed(self, at: np.ndarray, size: int) -> np.ndarray:
         """Whether the phrases of size words at some places have another word after them in their piece."""
@@ -126,42 +115,47 @@ def _read(batch: pa.RecordBatch) -> Iterator[Words]:
 
 
 def note_phrases(docs: DataFrame, longest: int, min_count: int) -> np.ndarray:
-    """For each slot of the table whether a phrase in it is found often enough in some shard."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    """A bit for each part of the slots: whether phrases in one of its slots are found min_count times in all."""
+    block_bits = min(TABLE_BITS - 3, document_parts(docs).bit_length())
+    width = SLOT_BITS - block_bits
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        slots, counts = np.unique(np.concatenate(held), return_counts=True)
+        blocks, starts = np.unique(slots >> width, return_index=True)
+        ends = np.r_[starts[1:], len(slots)]
+        rows = [pack(slots[i:j] - (block << width), counts[i:j]) for block, i, j in zip(blocks, starts, ends)]
+        return pa.record_batch([pa.array(blocks, pa.int64()), pa.array(rows, pa.binary())], ["block", "counts"])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, own = np.zeros(SLOTS, dtype=np.uint8), 0
+        held: list[np.ndarray] = []
         for batch in batches:
-            own += pc.sum(pc.binary_length(batch.column("text"))).as_py()
             for words in _read(batch):
                 at = np.arange(len(words.word))
                 for size in range(1, longest + 1):
-                    slots, times = np.unique(words.slots(at, size), return_counts=True)
-                    counts[slots] = np.minimum(counts[slots] + times, MOST)
+                    held.append(words.slots(at, size))
                     at = at[words.followed(at, size)]
-        blocks = range(SLOTS // BLOCK)
-        packed = [zstandard.compress(counts[i * BLOCK : (i + 1) * BLOCK].tobytes(), 1) for i in blocks]
-        shard = TaskContext.get().partitionId() % SHARDS
-        columns = [pa.array(blocks, pa.int64()), pa.array([shard] * len(blocks)), pa.array([own] * len(blocks)), pa.array(packed)]
-        yield pa.record_batch(columns, ["block", "shard", "size", "counts"])
-
-    def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        sizes: Counter = Counter()
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = np.frombuffer(zstandard.decompress(row["counts"]), dtype=np.uint8)
-                counts[row["shard"]] = counts.get(row["shard"], 0) + own.astype(np.int64)
-                sizes[row["shard"]] += row["size"]
-        noted = np.zeros(BLOCK, dtype=bool)
-        for shard, found in counts.items():
-            # The small allowance keeps phrases at the very limit despite rounding.
-            noted |= (found > 0) & (found >= min(min_count * sizes[shard] / total * (1 - 1e-9), MOST))
-        yield pa.record_batch([pa.array([row["block"]]), pa.array([np.packbits(noted).tobytes()])], ["block", "bits"])
-
-    mined = docs.mapInArrow(mine, "block long, shard long, size long, counts binary")
-    found = mined.groupBy("block").applyInArrow(note, "block long, bits binary").toArrow().sort_by("block")
-    return np.frombuffer(b"".join(found["bits"].to_pylist()) or bytes(SLOTS // 8), dtype=np.uint8)
+                if sum(map(len, held)) > HELD_SLOTS:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
+
+    def note(key: tuple, found: pa.Table) -> pa.Table:
+        slots, counts = unpack_all(found.column("counts"), 2)
+        order = np.argsort(slots)
+        slots = slots[order]
+        starts = np.flatnonzero(np.r_[True, np.diff(slots) != 0])
+        frequent = slots[starts[np.add.reduceat(counts[order], starts) >= min_count]]
+        noted = np.zeros(1 << (TABLE_BITS - block_bits), dtype=bool)
+        noted[frequent >> (SLOT_BITS - TABLE_BITS)] = True
+        return pa.table({"block": [key[0].as_py()], "bits": [np.packbits(noted).tobytes()]})
+
+    mined = docs.mapInArrow(mine, "block long, counts binary")
+    found = mined.groupBy("block").applyInArrow(note, "block long, bits binary").toArrow()
+    table = np.zeros((1 << block_bits, 1 << (TABLE_BITS - block_bits - 3)), dtype=np.uint8)
+    for block, bits in zip(found["block"].to_pylist(), found["bits"].to_pylist()):
+        table[block] = np.frombuffer(bits, dtype=np.uint8)
+    return table.reshape(-1)
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
@@ -177,8 +171,8 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
             names = pa.array(words.languages, pa.string())
 
             def noted(size: int, at: np.ndarray) -> np.ndarray:
-                slots = words.slots(at, size)
-                return (table[slots >> np.uint64(3)] << (slots & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
+                bits = words.slots(at, size) >> (SLOT_BITS - TABLE_BITS)
+                return (table[bits >> 3] << (bits & 7).astype(np.uint8) & 128).astype(bool)
 
             own = np.bincount(words.language, minlength=len(names))
             yield pa.table([names, pa.array([""] * len(names), pa.string()), pa.array(own)], ["lang", "phrase", "count"])

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from callscope.llm import collocations
@@ -55,3 +56,10 @@ def test_nothing_to_count(spark):
 
 def test_scores_past_64_bits(spark):
     assert spark.sql("SELECT (cast(10000000000000000 AS decimal(19, 0)) * cast(90000000000000000 AS decimal(19, 0))) div (cast(300000000000 AS decimal(19, 0)) * cast(700000000000 AS decimal(19, 0))) AS s").first()["s"] == 10**16 * 9 * 10**16 // (3 * 10**11 * 7 * 10**11)
+
+
+def test_only_frequent_phrases_are_noted(spark):
+    # Made-up words: 3,000 that stand twice each, and a phrase of two that stands 20 times.
+    rows = [(f"w{i % 3000}", "en") for i in range(6000)] + [("often seen", "en")] * 20
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
+    assert np.unpackbits(collocations.note_phrases(docs, 5, 10)).sum() == 3
