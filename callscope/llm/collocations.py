@@ -120,7 +120,11 @@ def note_phrases(docs: DataFrame, longest: int, min_count: int) -> np.ndarray:
     width = SLOT_BITS - block_bits
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        slots, counts = np.unique(np.concatenate(held), return_counts=True)
+        slots = np.concatenate(held)
+        held.clear()
+        slots.sort()
+        starts = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]][: len(slots)])
+        slots, counts = slots[starts], np.diff(starts, append=len(slots))
         blocks, starts = np.unique(slots >> width, return_index=True)
         ends = np.r_[starts[1:], len(slots)]
         rows = [pack(slots[i:j] - (block << width), counts[i:j]) for block, i, j in zip(blocks, starts, ends)]
@@ -194,6 +198,8 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
                     held = []
         if held:
             yield from added(held)
+        held.clear()
+        pa.default_memory_pool().release_unused()  # else the worker keeps it while it serves other tasks
 
     counts = docs.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("phrase") == ""))
