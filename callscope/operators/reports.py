@@ -20,7 +20,6 @@ from callscope.functions.columns import (
     call_date_of,
     count_where,
     day_name,
-    distinct_rows,
     exact,
     hour_of_time,
     mean_half_up,
@@ -32,14 +31,14 @@ from callscope.functions.columns import (
     status_is,
     with_total,
 )
+from callscope.functions.copies import distinct_rows
 from callscope.schema import NO_AGENT, RAW_COLUMNS, STATUSES
 
 
 def prepare_calls(raw: DataFrame) -> DataFrame:
     """Distinct raw rows with a typed `call_date` and a numeric `duration`.
 
-    Text columns stay exactly as stored.  Deduplication hashes all 15 columns,
-    so even a caller with a huge share of rows spreads over every task.
+    Text columns stay exactly as stored.
     """
     return typed_report_rows(distinct_rows(raw.select(*RAW_COLUMNS)))
 

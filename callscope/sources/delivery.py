@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscope.functions.columns import distinct_rows, whole_seconds
+from callscope.functions.columns import whole_seconds
+from callscope.functions.copies import distinct_rows
 from callscope.schema import RAW_COLUMNS, REQUIRED_COLUMNS
 from callscope.sources.csv import read_calls_csv
 from callscope.sources.ingest import replace_table

@@ -17,7 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import call_date_of, distinct_rows, whole_seconds
+from callscope.functions.columns import call_date_of, whole_seconds
+from callscope.functions.copies import distinct_rows
 from callscope.operators.quality import validate_calls
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from callscope.functions.copies import distinct_rows
 from callscope.functions.ranking import rank_by_hash, running_sums
 from callscope.functions.skew import attach_key_counts
 from callscope.operators import amendments, locations, quality, reports, sketches
@@ -121,6 +122,19 @@ def test_approx_quartiles_within_rank_error(spark, data_dir):
             assert lo - 0.01 * len(values) <= target <= hi + 0.01 * len(values)
 
 
+def test_distinct_rows_shuffles_only_repeated_ones(spark, tmp_path):
+    rows = [(f"C{i}", None if i % 3 else "x", float(i)) for i in range(400)]
+    rows += rows[:5] * 40 + [(None, "x", 0.0), ("x", None, 0.0), (None, "x", -0.0)]
+    spark.createDataFrame(rows, "a string, b string, c double").repartition(5).write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    want = sorted(map(repr, {(a, b, c + 0.0) for a, b, c in rows}))
+    for most in (1000, 2):
+        assert sorted(repr((r.a, r.b, r.c + 0.0)) for r in distinct_rows(df, most).collect()) == want
+    # Rows without a copy come from the files as they are: their branch of the union has no exchange by columns.
+    once = distinct_rows(df)._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in once and "Aggregate" not in once and "Repartition" not in once
+
+
 def test_key_counts_exact_with_hot_key(spark):
     rows = [("HOT", i) for i in range(500)] + [(f"K{i % 7}", i) for i in range(70)]
     df = spark.createDataFrame(rows, "customer_id string, n int")
