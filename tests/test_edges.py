@@ -45,3 +45,10 @@ def test_csv_keeps_empty_text_and_line_breaks(spark, tmp_path):
     df = spark.createDataFrame(rows, "x string, y string, n int")
     write_calls_csv(df, str(tmp_path / "csv"))
     assert sorted(map(tuple, read_calls_csv(spark, str(tmp_path / "csv"), df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_csv_parts_are_bounded(spark, tmp_path):
+    write_calls_csv(spark.range(0, 95, 1, 1), str(tmp_path / "csv"), rows_per_file=10)
+    parts = list((tmp_path / "csv").glob("part-*"))
+    assert len(parts) == 10 and all(len(p.read_text().splitlines()) <= 11 for p in parts)
+    assert read_calls_csv(spark, str(tmp_path / "csv"), spark.range(1).schema).count() == 95
