@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from callscope.functions.columns import call_start, count_where, ratio
 from callscope.functions.ranking import running_sums
 from callscope.operators.operations import epoch_seconds
+from callscope.session import stored
 
 _HOUR = 3600
 _MICROS = 1_000_000
@@ -94,14 +95,18 @@ def callback_latency(records: DataFrame, quantiles: tuple[float, ...] = (0.25, 0
     those of the lost calls. Quantiles interpolate between neighbouring values
     and are NULL where no call was called back.
     """
-    calls = records.select("call_id", "customer_id", "call_date", "call_time", "call_status", "call_type").distinct()
-    moments = calls.withColumn("at", epoch_seconds(call_start())).groupBy("customer_id", "at").agg(
+    calls = records.select("call_id", "customer_id", "call_date", "call_time", "call_status", "call_type")
+    # Copies of a call fall on the same moment, so one shuffle serves both steps.
+    calls = calls.withColumn("at", epoch_seconds(call_start())).repartition("customer_id", "at").distinct()
+    moments = calls.groupBy("customer_id", "at").agg(
         F.min(F.substring("call_date", 1, 7)).alias("month"),
         count_where(F.col("call_status").isin("Failed", "Dropped")).alias("lost"),
         F.max(F.col("call_type") == "Callback").alias("callback"),
     )
     waits = with_next_event(moments, "customer_id", "at", "callback", "next").where("lost > 0")
     waits = waits.groupBy("month", (F.col("next") - F.col("at")).cast("double").alias("wait")).agg(F.sum("lost").alias("lost"))
+    # Placing the waits in order reads them several times.
+    waits = stored(waits, "callback_waits")
     totals = waits.groupBy("month").agg(F.sum("lost").alias("lost_calls"), F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("lost"))), F.lit(0)).alias("called_back"))
     placed = running_sums(waits.where("wait IS NOT NULL"), ["month"], "wait", ["lost"])
     joined = totals.join(placed, "month", "left")

@@ -99,6 +99,12 @@ def test_callback_ties(spark):
     assert got == [("2024-01", 1, 1, *[24.0] * 4), ("2024-02", 1, 1, *[193.5] * 4), ("2024-03", 1, 0, *[None] * 4)]
 
 
+def test_callbacks_are_looked_for_once(spark, data_dir):
+    found = capacity.callback_latency(read_call_records(spark, os.path.join(data_dir, "sf0.001")))
+    # The waits are stored: putting them in order doesn't read the calls again.
+    assert "customer_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_forecast(spark, data_dir, folder):
     calls = read_call_records(spark, os.path.join(data_dir, folder)).distinct().selectExpr("initcap(trim(city)) AS city", "to_date(call_date) AS call_date")
