@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import call_date_of, whole_seconds
-from callscope.functions.copies import distinct_rows
+from callscope.functions.copies import distinct_rows, split_repeated
 from callscope.operators.quality import validate_calls
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -64,10 +64,12 @@ def replace_table(rows: DataFrame, path: str, name: str) -> DataFrame:
 def split_conflicts(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(unique, conflicting): distinct rows whose call_id occurs once, and all rows of the others.
 
-    A call has few versions, so the window on call_id holds a handful of rows per key.
+    Only rows that share their call_id are shuffled. A call has few versions, so the
+    window on call_id holds a handful of rows per key.
     """
-    counted = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("call_id")))
-    unique = counted.where(F.col("_versions") == 1).drop("_versions")
+    alone, others = split_repeated(distinct, ["call_id"])
+    counted = others.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("call_id")))
+    unique = alone.unionByName(counted.where(F.col("_versions") == 1).drop("_versions"))
     conflicting = counted.where(F.col("_versions") > 1).select(
         *RAW_COLUMNS, F.lit("conflicting_versions").alias("reason"), "_versions"
     ).withColumnRenamed("_versions", "versions")

@@ -14,6 +14,7 @@ from callscope.operators import amendments, locations, quality, reports, sketche
 from callscope.operators.reports_sql import VALIDATE_CALLS_SQL
 from callscope.plans import queries
 from callscope.schema import RAW_SCHEMA
+from callscope.sources.ingest import split_conflicts
 from callscope.sources.tables import read_call_amendments, read_call_records
 
 from helpers import assert_rows_equal, duck
@@ -135,6 +136,18 @@ def test_distinct_rows_shuffles_only_repeated_ones(spark, tmp_path):
     assert "LeftAnti" in once and "Aggregate" not in once and "Repartition" not in once
 
 
+@pytest.mark.parametrize("step", ["ingest"])
+def test_calls_with_one_row_are_not_shuffled(spark, tmp_path, step):
+    rows = spark.createDataFrame(_raw([("A", "x", 1), ("B", "p", 3), ("B", "q", 4), *[(f"C{i}", "z", 1) for i in range(50)]]), RAW_SCHEMA)
+    found = {
+        "ingest": lambda: split_conflicts(rows)[0],
+    }[step]()
+    assert found.where("call_id LIKE 'C%' OR call_id = 'A'").count() == 51
+    assert found.where("call_id = 'B'").count() == {"ingest": 0, "call table": 1}.get(step, 2)
+    alone = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in alone and "Window" not in alone and "Repartition" not in alone
+
+
 def test_key_counts_exact_with_hot_key(spark):
     rows = [("HOT", i) for i in range(500)] + [(f"K{i % 7}", i) for i in range(70)]
     df = spark.createDataFrame(rows, "customer_id string, n int")
