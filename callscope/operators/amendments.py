@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callscope.functions.copies import split_repeated
 from callscope.schema import RAW_COLUMNS, RAW_SCHEMA
 from callscope.sources.tables import path_exists
 
@@ -94,7 +95,12 @@ class CallTable:
 
     def create(self, records: DataFrame) -> None:
         """Start the table from delivered records (exact copies once, ties quarantined)."""
-        self._write_buckets(self.label(records))
+        self._write_buckets(self._labelled(records))
+
+    def _labelled(self, records: DataFrame) -> DataFrame:
+        """All records labelled; a call with a single row is stored as it is, so only the others are compared."""
+        alone, others = split_repeated(records.select(*RAW_COLUMNS), ["call_id"])
+        return alone.withColumn("tied", F.lit(False)).unionByName(self.label(others))
 
     def merge(self, changes: DataFrame) -> None:
         """Store new rows as a delta; every max_deltas merges, fold the deltas into the table."""
