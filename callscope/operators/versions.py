@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.functions.copies import split_repeated
 from callscope.operators.amendments import CallTable
 from callscope.schema import RAW_COLUMNS
 
@@ -36,19 +37,28 @@ def version_history(deliveries: DataFrame) -> DataFrame:
 
     `deliveries` holds a call's distinct rows, no two landed at the same time.
     A delivery that repeats the one before it opens no version. valid_to is
-    NULL for a call's last version, `changed` for its first.
+    NULL for a call's last version, `changed` for its first. Calls delivered once
+    have one version, and are not shuffled.
     """
+    alone, others = split_repeated(deliveries, ["call_id"])
+    single = alone.select(
+        *_CONTENT,
+        F.lit(1).alias("version"),
+        F.col("created_at").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(None).cast("string").alias("changed"),
+    )
     landed = Window.partitionBy("call_id").orderBy("created_at")
     differing = F.concat_ws(", ", *[F.when(~F.col(c).eqNullSafe(F.lag(c).over(landed)), F.lit(c)) for c in _CONTENT])
-    compared = deliveries.select("*", F.row_number().over(landed).alias("_place"), differing.alias("_changed"))
+    compared = others.select("*", F.row_number().over(landed).alias("_place"), differing.alias("_changed"))
     opened = compared.where("_place = 1 OR _changed <> ''")
-    return opened.select(
+    return single.unionByName(opened.select(
         *_CONTENT,
         F.row_number().over(landed).alias("version"),
         F.col("created_at").alias("valid_from"),
         F.lead("created_at").over(landed).alias("valid_to"),
         F.when(F.col("_place") > 1, F.col("_changed")).alias("changed"),
-    )
+    ))
 
 
 def changed_figures(published: DataFrame, restated: DataFrame, key: str) -> DataFrame:

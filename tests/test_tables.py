@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from callscope.functions.copies import distinct_rows
 from callscope.functions.ranking import rank_by_hash, running_sums
 from callscope.functions.skew import attach_key_counts
-from callscope.operators import amendments, locations, quality, reports, sketches
+from callscope.operators import amendments, locations, quality, reports, sketches, versions
 from callscope.operators.reports_sql import VALIDATE_CALLS_SQL
 from callscope.plans import queries
 from callscope.schema import RAW_SCHEMA
@@ -136,12 +136,14 @@ def test_distinct_rows_shuffles_only_repeated_ones(spark, tmp_path):
     assert "LeftAnti" in once and "Aggregate" not in once and "Repartition" not in once
 
 
-@pytest.mark.parametrize("step", ["ingest", "call table"])
+@pytest.mark.parametrize("step", ["ingest", "call table", "delivery table", "history"])
 def test_calls_with_one_row_are_not_shuffled(spark, tmp_path, step):
     rows = spark.createDataFrame(_raw([("A", "x", 1), ("B", "p", 3), ("B", "q", 4), *[(f"C{i}", "z", 1) for i in range(50)]]), RAW_SCHEMA)
     found = {
         "ingest": lambda: split_conflicts(rows)[0],
         "call table": lambda: amendments.CallTable(spark, str(tmp_path))._labelled(rows),
+        "delivery table": lambda: versions.DeliveryTable(spark, str(tmp_path))._labelled(rows),
+        "history": lambda: versions.version_history(rows),
     }[step]()
     assert found.where("call_id LIKE 'C%' OR call_id = 'A'").count() == 51
     assert found.where("call_id = 'B'").count() == {"ingest": 0, "call table": 1}.get(step, 2)
