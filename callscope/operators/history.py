@@ -36,32 +36,38 @@ def customer_history_features(records: DataFrame) -> DataFrame:
     """
     status = F.col("call_status")
     calls = records.select("call_id", "customer_id", "call_status", "created_at", call_start().alias("call_start")).where("call_start IS NOT NULL")
-    calls = calls.withColumn("start", epoch_seconds("call_start") * _MICROS).withColumn("landed", F.unix_micros("created_at"))
-    leaves = F.col("start") + _WEEK
+    start = epoch_seconds("call_start") * _MICROS
+    calls = calls.withColumn("landed", F.unix_micros("created_at"))
+    leaves = start + _WEEK
     in_week = (F.col("landed") < leaves).cast("int")
 
     def effect(at, asks, known, recent):
         return F.struct(at.alias("at"), F.lit(asks).alias("asks"), F.lit(known).alias("known"), recent.alias("recent"))
 
     steps = calls.withColumn("step", F.explode(F.array(
-        effect(F.col("start"), True, 0, F.lit(0)),
+        effect(start, True, 0, F.lit(0)),
         effect(F.col("landed"), False, 1, in_week),
         effect(leaves, False, 0, -in_week),
-    ))).select("call_id", "customer_id", "call_status", "call_start", "start", "step.*").where("at IS NOT NULL")
-    steps = steps.select(
-        "*",
-        (F.col("known") * status.eqNullSafe("Completed").cast("int")).alias("completed"),
-        (F.col("known") * F.coalesce(status.isin("Failed", "Dropped"), F.lit(False)).cast("int")).alias("failed"),
-        F.when(F.col("known") == 1, F.struct("start", "call_id", "call_status")).alias("last"),
-        F.floor(F.col("at") / F.lit(_HOUR)).alias("slice"),
-    )
+    ))).select("call_id", "customer_id", "call_status", "call_start", "step.*").where("at IS NOT NULL")
+    # A call that leaves the last week needs no name. Three rows of each call are shuffled, so they are kept short.
+    steps = steps.withColumn("call_id", F.when(F.col("asks") | (F.col("known") == 1), F.col("call_id")))
+    steps = steps.withColumn("slice", F.floor(F.col("at") / F.lit(_HOUR)))
+
+    def counted(rows):
+        return rows.withColumn("start", start).select(
+            "*",
+            (F.col("known") * status.eqNullSafe("Completed").cast("int")).alias("completed"),
+            (F.col("known") * F.coalesce(status.isin("Failed", "Dropped"), F.lit(False)).cast("int")).alias("failed"),
+            F.when(F.col("known") == 1, F.struct("start", "call_id", "call_status")).alias("last"),
+        )
 
     before = Window.partitionBy("customer_id", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("customer_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = steps.groupBy("customer_id", "slice").agg(*[F.sum(c).alias(c) for c in _TOTALS], F.max("last").alias("last"))
+    slices = counted(steps).groupBy("customer_id", "slice").agg(*[F.sum(c).alias(c) for c in _TOTALS], F.max("last").alias("last"), F.max("asks").alias("asked"))
     slices = slices.select(
-        "customer_id", "slice", *[F.sum(c).over(earlier).alias(f"{c}_earlier") for c in _TOTALS], F.max("last").over(earlier).alias("last_earlier"))
-    within = steps.select(
+        "customer_id", "slice", "asked", *[F.sum(c).over(earlier).alias(f"{c}_earlier") for c in _TOTALS], F.max("last").over(earlier).alias("last_earlier"))
+    slices = slices.where("asked").drop("asked")
+    within = counted(steps.repartition("customer_id", "slice")).select(
         "customer_id", "slice", "call_id", "call_start", "start", "call_status", "asks",
         *[F.sum(c).over(before).alias(f"{c}_before") for c in _TOTALS], F.max("last").over(before).alias("last_before"))
 

@@ -32,6 +32,13 @@ def test_customer_history(spark, data_dir, folder):
     assert_rows_equal(got, duck(folder).execute(CUSTOMER_HISTORY_FEATURES_SQL).fetchall(), ordered=False)
 
 
+def test_history_shuffles_short_rows(spark, data_dir):
+    rows = read_call_records(spark, os.path.join(data_dir, "sf0.001"))
+    plan = history.customer_history_features(rows)._jdf.queryExecution().optimizedPlan().toString()
+    # What follows from a call's status and start is added after the shuffle.
+    assert "AS last" not in plan.split("RepartitionByExpression")[1].splitlines()[1]
+
+
 def test_history_never_looks_ahead(spark):
     rows = [
         call("a", "2024-01-01 10:00:00", "2024-01-01 10:00:30", status="Failed"),
